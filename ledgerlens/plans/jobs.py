@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import checks, gold, ingest, silver
+from ..operators import checks, gold, ingest, kpi, report, selection, silver
 from ..sources import exports
-from .tables import Landing
+from .tables import Landing, with_selections
 
 
 def _landing(spark: SparkSession, root: str) -> Landing:
@@ -141,3 +141,145 @@ def starting_balance_job(spark: SparkSession, root: str) -> DataFrame:
 def performance_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     t = _landing(spark, root)
     return gold.performance_metrics(t.silver(), t.daily())
+
+
+# --- report side ----------------------------------------------------------------
+
+def enriched_trades_job(spark: SparkSession, root: str) -> DataFrame:
+    return report.enriched_trades(_landing(spark, root).silver())
+
+
+def class_mismatches_job(spark: SparkSession, root: str) -> DataFrame:
+    return report.class_mismatches(_landing(spark, root).silver())
+
+
+def trades_with_calendar_job(spark: SparkSession, root: str) -> DataFrame:
+    return report.trades_with_calendar(_landing(spark, root).silver())
+
+
+def trades_with_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _landing(spark, root)
+    return report.trades_with_daily(t.silver(), t.daily())
+
+
+def trades_with_type_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _landing(spark, root)
+    return report.trades_with_type_totals(t.silver(), gold.trade_type_pnl(t.silver()))
+
+
+def monthly_pnl_job(spark: SparkSession, root: str) -> DataFrame:
+    return report.monthly_pnl(_landing(spark, root).silver())
+
+
+def pnl_by_weekday_job(spark: SparkSession, root: str) -> DataFrame:
+    return report.pnl_by_weekday(_landing(spark, root).daily())
+
+
+def direction_pnl_job(spark: SparkSession, root: str) -> DataFrame:
+    return report.direction_pnl(_landing(spark, root).silver())
+
+
+def account_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return report.account_summary(_landing(spark, root).silver())
+
+
+# --- selections and measures -------------------------------------------------------
+
+def _measures(spark: SparkSession, root: str) -> DataFrame:
+    return with_selections(_landing(spark, root))
+
+
+def selected_trades_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _landing(spark, root)
+    return selection.selected_trades(t.selections, t.silver(), selection.account_spans(t.daily()))
+
+
+def global_risk_unit_job(spark: SparkSession, root: str) -> DataFrame:
+    return selection.risk_unit_report(selection.global_risk_unit(_landing(spark, root).silver()))
+
+
+def selected_starting_balance_job(spark: SparkSession, root: str) -> DataFrame:
+    return _measures(spark, root).select("selection_id", "start_balance")
+
+
+def measure_net_pnl_job(spark: SparkSession, root: str) -> DataFrame:
+    return _measures(spark, root).select("selection_id", "net_pnl")
+
+
+def measure_win_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    return _measures(spark, root).select("selection_id", "win_rate")
+
+
+def measure_expectancy_r_job(spark: SparkSession, root: str) -> DataFrame:
+    return _measures(spark, root).select("selection_id", "expectancy_r")
+
+
+def measure_profit_factor_job(spark: SparkSession, root: str) -> DataFrame:
+    return _measures(spark, root).select("selection_id", "profit_factor")
+
+
+def measure_avg_trade_r_job(spark: SparkSession, root: str) -> DataFrame:
+    return _measures(spark, root).select("selection_id", "avg_trade_r")
+
+
+def measure_sharpe_job(spark: SparkSession, root: str) -> DataFrame:
+    return _measures(spark, root).select("selection_id", "sharpe")
+
+
+def measure_calmar_job(spark: SparkSession, root: str) -> DataFrame:
+    return _measures(spark, root).select("selection_id", "calmar")
+
+
+def measure_recovery_factor_job(spark: SparkSession, root: str) -> DataFrame:
+    return _measures(spark, root).select("selection_id", "recovery_factor")
+
+
+def report_title_job(spark: SparkSession, root: str) -> DataFrame:
+    return _measures(spark, root).select("selection_id", "title")
+
+
+def selection_kpis_by_type_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _landing(spark, root)
+    return selection.selection_kpis_by_type(t.selections, t.silver(), t.daily())
+
+
+def band_net_pnl_job(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.band_of(_measures(spark, root), "net_pnl")
+
+
+def band_win_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.band_of(_measures(spark, root), "win_rate")
+
+
+def band_avg_trade_r_job(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.band_of(_measures(spark, root), "avg_trade_r")
+
+
+def band_recovery_factor_job(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.band_of(_measures(spark, root), "recovery_factor")
+
+
+def band_ratios_job(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.band_ratios(_measures(spark, root))
+
+
+def band_weekday_pnl_job(spark: SparkSession, root: str) -> DataFrame:
+    weekday = report.pnl_by_weekday(_landing(spark, root).daily())
+    return kpi.band_of(weekday, "weekday_pnl", keys=("account_id", "day_of_week_num"))
+
+
+def grade_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _landing(spark, root)
+    metrics = gold.performance_metrics(t.silver(), t.daily())
+    units = selection.global_risk_unit(t.silver())
+    totals = t.silver().groupBy("account_id").agg(F.sum("net_pnl").alias("_s"), F.count("net_pnl").alias("_n"))
+    avg_r = selection.unfiltered_avg_trade_r(totals, units)
+    return kpi.grade_metrics(metrics.join(avg_r, "account_id", "left"))
+
+
+def report_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.report_card(_measures(spark, root))
+
+
+def format_kpis_job(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.format_kpis(kpi.report_card(_measures(spark, root)))

@@ -63,3 +63,10 @@ class Landing:
 
     def equity(self) -> DataFrame:
         return self._memo("equity", lambda: gold.equity_curve(self.daily()))
+
+
+def with_selections(t: Landing):
+    """Measures of every saved selection of the landing root, memoised on the landing."""
+    from ..operators import gold as g
+    from ..operators import selection as sel
+    return t._memo("measures", lambda: sel.selection_measures(t.selections, t.silver(), g.with_curve(t.daily())))
