@@ -255,7 +255,7 @@ SELECT account_id, trade_date, eod_balance, peak_balance,
        cumulative_pnl
 FROM last_curve""")
 
-TRADE_TYPE_PNL_SQL = _with(f"""
+TRADE_TYPE_PNL_SELECT = f"""
 SELECT account_id, trade_type, count(*) AS total_trades, CAST(sum(net_pnl) AS DECIMAL(22,4)) AS total_pnl,
        count(*) FILTER (WHERE trade_outcome = 'Win') AS wins,
        count(*) FILTER (WHERE trade_outcome = 'Loss') AS losses,
@@ -264,7 +264,8 @@ SELECT account_id, trade_type, count(*) AS total_trades, CAST(sum(net_pnl) AS DE
        CAST({round_div_dec('sum(net_pnl)', 'count(net_pnl)', 4, 4, 0)} AS DECIMAL(22,4)) AS avg_pnl,
        CAST({round_div_dec('coalesce(sum(net_pnl) FILTER (WHERE net_pnl > 0), 0)',
                            'abs(sum(net_pnl) FILTER (WHERE net_pnl < 0))', 4)} AS DECIMAL(22,4)) AS profit_factor
-FROM silver GROUP BY account_id, trade_type""")
+FROM silver GROUP BY account_id, trade_type"""
+TRADE_TYPE_PNL_SQL = _with(TRADE_TYPE_PNL_SELECT)
 
 _TOTALS = f"""
 SELECT account_id, count(*) AS total_trades, CAST(sum(net_pnl) AS DECIMAL(22,4)) AS net_pnl,
@@ -302,7 +303,7 @@ TRADING_DAYS_SQL = _with("SELECT account_id, count(DISTINCT trade_date) AS tradi
 
 STARTING_BALANCE_SQL = _with(f"SELECT account_id, first_trade_id, starting_balance FROM ({_TOTALS})")
 
-PERFORMANCE_METRICS_SQL = _with(f"""
+PERFORMANCE_METRICS_CTES = f"""
 , totals AS ({_TOTALS}),
 days AS (
   SELECT e.account_id, count(*) AS trading_days, avg(daily_pnl) AS avg_daily_pnl,
@@ -310,6 +311,8 @@ days AS (
          min(CAST(drawdown_pct_raw * 100 AS DECIMAL(22,4))) AS max_drawdown_pct,
          min(drawdown_abs) AS max_drawdown_abs
   FROM equity e GROUP BY e.account_id)
+"""
+PERFORMANCE_METRICS_SELECT = f"""
 SELECT t.account_id, total_trades, net_pnl, wins, losses, breakevens, gross_profit, gross_loss,
        CAST({round_div_int('wins * 100', 'total_trades', 2)} AS DECIMAL(5,2)) AS win_rate_pct,
        CAST({round_div_dec('gross_profit', 'gross_loss', 4)} AS DECIMAL(22,4)) AS profit_factor,
@@ -323,7 +326,8 @@ SELECT t.account_id, total_trades, net_pnl, wins, losses, breakevens, gross_prof
              / nullif(abs(CAST(max_drawdown_pct AS DOUBLE)) / 100, 0), 4) AS calmar_ratio,
        CAST({round_div_dec('net_pnl', 'abs(max_drawdown_abs)', 4)} AS DECIMAL(22,4)) AS recovery_factor,
        max_drawdown_pct, max_drawdown_abs
-FROM totals t JOIN days d ON t.account_id = d.account_id""")
+FROM totals t JOIN days d ON t.account_id = d.account_id"""
+PERFORMANCE_METRICS_SQL = _with(PERFORMANCE_METRICS_CTES + PERFORMANCE_METRICS_SELECT)
 
 CHECK_PRIMARY_KEY_SQL = _with("SELECT id, count(*) AS copies FROM ledger GROUP BY id HAVING id IS NULL OR count(*) > 1")
 
