@@ -148,7 +148,7 @@ daily AS (
          CAST(coalesce(sum(net_pnl) FILTER (WHERE net_pnl > 0), 0) AS DECIMAL(22,4)) AS gross_profit,
          CAST(coalesce(sum(net_pnl) FILTER (WHERE net_pnl < 0), 0) AS DECIMAL(22,4)) AS gross_loss,
          max(balance) AS eod_balance,
-         arg_max(balance, (opening_time, id)) AS last_balance
+         arg_max_null(balance, (opening_time, id)) AS last_balance
   FROM silver GROUP BY account_id, trade_date),
 curve AS (
   SELECT d.*, max(eod_balance) OVER w AS peak_balance, CAST(sum(daily_pnl) OVER w AS DECIMAL(22,4)) AS cumulative_pnl
@@ -283,7 +283,7 @@ SELECT account_id, count(*) AS total_trades, CAST(sum(net_pnl) AS DECIMAL(22,4))
          / count(*) FILTER (WHERE net_pnl > 0) AS avg_win_raw,
        CAST(sum(net_pnl) FILTER (WHERE net_pnl < 0) AS DOUBLE)
          / nullif(count(*) FILTER (WHERE net_pnl < 0), 0) AS avg_loss_raw,
-       arg_min(balance, (opening_time IS NULL, opening_time, id)) AS starting_balance,
+       arg_min_null(balance, (opening_time IS NULL, opening_time, id)) AS starting_balance,
        arg_min(id, (opening_time IS NULL, opening_time, id)) AS first_trade_id
 FROM silver GROUP BY account_id"""
 

@@ -75,9 +75,9 @@ FROM silver GROUP BY account_id, direction""")
 
 _SUMMARY = """
 SELECT account_id,
-       CAST(arg_min(balance, (closing_time IS NULL, closing_time, id))
-            - arg_min(net_pnl, (closing_time IS NULL, closing_time, id)) AS DECIMAL(14,4)) AS opening_balance,
-       arg_max(balance, (closing_time IS NULL, closing_time, id)) AS final_balance,
+       CAST(arg_min_null(balance, (closing_time IS NULL, closing_time, id))
+            - arg_min_null(net_pnl, (closing_time IS NULL, closing_time, id)) AS DECIMAL(14,4)) AS opening_balance,
+       arg_max_null(balance, (closing_time IS NULL, closing_time, id)) AS final_balance,
        sum(net_pnl) AS net,
        sum(net_pnl) FILTER (WHERE net_pnl > 0) AS pos_sum, count(*) FILTER (WHERE net_pnl > 0) AS pos_n,
        sum(net_pnl) FILTER (WHERE net_pnl < 0) AS neg_sum, count(*) FILTER (WHERE net_pnl < 0) AS neg_n,

@@ -40,7 +40,7 @@ per_sel AS (
            / nullif(count(net_pnl) FILTER (WHERE trade_outcome = 'Win'), 0) AS avg_win,
          CAST(sum(net_pnl) FILTER (WHERE trade_outcome = 'Loss') AS DOUBLE)
            / nullif(count(net_pnl) FILTER (WHERE trade_outcome = 'Loss'), 0) AS avg_loss,
-         arg_min(balance, (opening_time, balance IS NULL, balance)) AS start_balance,
+         arg_min_null(balance, (opening_time, balance IS NULL, balance)) AS start_balance,
          min(trade_date) AS first_day, max(trade_date) AS last_day, count(DISTINCT trade_date) AS days
   FROM picked GROUP BY selection_id),
 per_day AS (
