@@ -337,3 +337,21 @@ FROM ledger WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2"""
 
 SILVER_SQL = _with("SELECT * FROM silver")
 LEDGER_SQL = _with("SELECT * FROM ledger")
+
+ETL_RUN_SQL = _with(f"""
+SELECT (SELECT count(*) FROM ledger) AS bronze_rows,
+       (SELECT count(*) FROM numbered) AS appended_rows,
+       (SELECT count(*) FROM incoming WHERE reason IS NOT NULL)
+         + (SELECT count(*) FROM legacy_trades WHERE {_LEDGER_CHECK} IS NOT NULL) AS quarantined_rows,
+       (SELECT count(*) FROM export_files
+        WHERE sheet_name IS DISTINCT FROM 'Records' OR column_count IS DISTINCT FROM 21) AS rejected_files,
+       (SELECT count(*) FROM silver) AS silver_rows,
+       (SELECT count(*) FROM daily) AS daily_rows""")
+
+REFRESH_LAYERS_SQL = PERFORMANCE_METRICS_SQL
+
+WRITE_CLUSTERED_SQL = _with("SELECT trade_year, trade_month, count(*) AS rows FROM silver GROUP BY 1, 2")
+
+JDBC_ROUNDTRIP_SQL = _with("""
+SELECT account_id, count(*) AS rows, CAST(coalesce(sum(net_pnl), 0) AS DECIMAL(22,4)) AS net_pnl, max(id) AS max_id
+FROM ledger GROUP BY account_id""")
