@@ -50,9 +50,11 @@ def load_batch(store: LayerStore, files: DataFrame, rows: DataFrame, batch: str,
 
     The appended rows are materialised (written as the batch partition)
     before anything reads the ledger again, so the report cannot see its own
-    appends.  Nothing is written when no row is appended.
+    appends.  The plan reads the ledger without this batch's partition, so a
+    replayed batch computes the same rows and ids and replaces its partition.
+    Nothing is written when no row is appended.
     """
-    ledger = store.bronze()
+    ledger = store.bronze(without_batch=batch)
     plan = ingest.plan_load(files, rows, ledger)
     figures = plan.agg(F.count_if("appended").alias("appended"),
                        F.count_if(F.col("reason").isNotNull()).alias("quarantined")).first()

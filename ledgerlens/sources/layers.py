@@ -72,11 +72,13 @@ class LayerStore:
             empty.write.mode("append").partitionBy("load_batch").parquet(self.bronze_path)
 
     # --- bronze -------------------------------------------------------------------
-    def bronze(self) -> DataFrame:
-        """The ledger as stored, in the declared layout."""
+    def bronze(self, without_batch: str | None = None) -> DataFrame:
+        """The ledger as stored, in the declared layout, optionally without one batch partition."""
         stored = T.StructType([*schemas.LEDGER_SCHEMA.fields, T.StructField("load_batch", T.StringType())])
-        return (self.spark.read.schema(stored)
-                .parquet(self.bronze_path).select(*schemas.LEDGER_NAMES))
+        df = self.spark.read.schema(stored).parquet(self.bronze_path)
+        if without_batch is not None:
+            df = df.where(F.col("load_batch") != without_batch)
+        return df.select(*schemas.LEDGER_NAMES)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         """Store one load's rows as its own ledger partition; a replay of the batch replaces it."""
