@@ -1,0 +1,141 @@
+"""Decode landed workbook exports (.xlsx) into broker rows on the executors.
+
+Files are read with the binary file source, so each workbook is one row and
+Spark spreads files over tasks; `mapInPandas` decodes each file's sheets with
+the standard library (a workbook is a zip of XML parts) and emits one row per
+sheet row below the header.  Cells map to the 21 broker columns by position;
+a sheet with fewer columns leaves the rest null and extra columns are
+ignored, while `column_count` keeps the sheet's width so the acceptance rule
+can reject it.  Time cells stored as date serials are written back as
+day-first text, the form the time parser reads; blank cells stay null.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from .. import schemas
+
+NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+      "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+      "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+TIME_COLUMNS = {"opening_time_raw", "closing_time_raw"}
+EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+
+DECODED_SCHEMA = T.StructType(
+    [T.StructField("source_file", T.StringType()), T.StructField("sheet_name", T.StringType()),
+     T.StructField("row_num", T.IntegerType()), T.StructField("column_count", T.IntegerType())]
+    + [f for f in schemas.EXPORT_ROW_SCHEMA.fields if f.name in schemas.BROKER_NAMES])
+
+_CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+
+
+def _column_index(ref: str) -> int:
+    letters = _CELL_REF.match(ref).group(1)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
+
+
+def _serial_to_text(value: float) -> str:
+    stamp = EXCEL_EPOCH + dt.timedelta(days=value)
+    return stamp.strftime("%d/%m/%Y %H:%M:%S.") + f"{stamp.microsecond // 1000:03d}"
+
+
+def _sheets(book: zipfile.ZipFile) -> list[tuple[str, str]]:
+    wb = ElementTree.fromstring(book.read("xl/workbook.xml"))
+    rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", NS)}
+    out = []
+    for s in wb.find("m:sheets", NS).findall("m:sheet", NS):
+        target = targets[s.get(f"{{{NS['r']}}}id")].lstrip("/")
+        out.append((s.get("name"), target if target.startswith("xl/") else f"xl/{target}"))
+    return out
+
+
+def decode_workbook(source_file: str, content: bytes) -> list[dict]:
+    """Rows of every sheet of one workbook, header row skipped."""
+    book = zipfile.ZipFile(io.BytesIO(content))
+    shared = []
+    if "xl/sharedStrings.xml" in book.namelist():
+        sst = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
+        shared = [_text(si) for si in sst.findall("m:si", NS)]
+    names = schemas.BROKER_NAMES
+    numeric = {n for n, t in schemas.BROKER_COLUMNS if isinstance(t, T.DecimalType)}
+    out = []
+    for sheet_name, part in _sheets(book):
+        root = ElementTree.fromstring(book.read(part))
+        rows = root.find("m:sheetData", NS).findall("m:row", NS)
+        width = 0
+        decoded = []
+        for row in rows:
+            r = int(row.get("r"))
+            values: dict[int, object] = {}
+            for c in row.findall("m:c", NS):
+                idx = _column_index(c.get("r"))
+                kind = c.get("t")
+                v = c.find("m:v", NS)
+                if kind == "inlineStr":
+                    values[idx] = _text(c.find("m:is", NS))
+                elif kind == "s":
+                    values[idx] = shared[int(v.text)]
+                elif kind in ("str", "e"):
+                    values[idx] = v.text if v is not None else None
+                elif kind == "b":
+                    values[idx] = v.text == "1"
+                elif v is not None and v.text is not None:
+                    values[idx] = float(v.text)
+            width = max(width, max(values) + 1 if values else 0)
+            decoded.append((r, values))
+        for r, values in decoded:
+            if r == 1:
+                continue
+            rec = {"source_file": source_file, "sheet_name": sheet_name, "row_num": r, "column_count": width}
+            for i, name in enumerate(names):
+                v = values.get(i)
+                if name in numeric:
+                    v = float(v) if isinstance(v, (int, float)) else (float(v) if isinstance(v, str) and v.strip() else None)
+                elif isinstance(v, float):
+                    v = _serial_to_text(v) if name in TIME_COLUMNS else repr(v)
+                rec[name] = v
+            out.append(rec)
+    return out
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame], base: str) -> Iterator[pd.DataFrame]:
+    columns = DECODED_SCHEMA.fieldNames()
+    for batch in batches:
+        rows = []
+        for path, content in zip(batch["path"], batch["content"]):
+            local = re.sub(r"^[a-z]+:", "", path)
+            name = local[len(base):].lstrip("/") if base and local.startswith(base) else path
+            rows.extend(decode_workbook(name, bytes(content)))
+        yield pd.DataFrame(rows, columns=columns)
+
+
+def decode_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Every sheet row of every workbook under `folder` (recursively), with its file, sheet and row number.
+
+    `source_file` is the path relative to `folder`.  One input row is one
+    file; the file source packs files into tasks by size, and a file's bytes
+    are decoded where they are read, without a shuffle.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+    base = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath()
+    base = base.rstrip("/")
+    return files.mapInPandas(lambda it: _decode_batches(it, base), DECODED_SCHEMA)
