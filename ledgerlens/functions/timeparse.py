@@ -9,7 +9,7 @@ the session zone is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .numeric import col_
@@ -21,10 +21,14 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
-def broker_time(text: Column | str) -> Column:
-    """The instant a good time text names, else null."""
-    text = col_(text)
-    parts = F.split(text, "[/ :.]")
+def time_parts(text: Column | str) -> Column:
+    """The text split into its numeric fields (day, month, year, hour, minute, second, fraction)."""
+    return F.split(col_(text), "[/ :.]")
+
+
+def time_from_parts(text: Column | str, parts: Column | str) -> Column:
+    """The instant a good time text names, else null, from the text and its `time_parts`."""
+    text, parts = col_(text), col_(parts)
 
     def field(i: int) -> Column:
         return F.get(parts, i).try_cast("int")
@@ -36,6 +40,23 @@ def broker_time(text: Column | str) -> Column:
     return F.when(text.rlike(TIME_TEXT_PATTERN) & (second < 60), stamp)
 
 
+def broker_time(text: Column | str) -> Column:
+    """The instant a good time text names, else null."""
+    return time_from_parts(text, time_parts(text))
+
+
+def with_broker_times(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add parsed instants {output: text column}, splitting each text once.
+
+    The split arrays are their own projection, so the field lookups read
+    them instead of re-splitting the text for every field.
+    """
+    parts = {f"_parts_{out}": time_parts(text) for out, text in columns.items()}
+    with_parts = df.withColumns(parts)
+    parsed = with_parts.withColumns({out: time_from_parts(text, f"_parts_{out}") for out, text in columns.items()})
+    return parsed.drop(*parts)
+
+
 def is_good_time_text(text: Column | str) -> Column:
     """True for a good time text; false for null or bad text."""
     return F.coalesce(broker_time(text).isNotNull(), F.lit(False))

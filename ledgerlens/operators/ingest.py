@@ -21,18 +21,21 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.numeric import fits
-from ..functions.timeparse import is_good_time_text
+from ..functions.timeparse import with_broker_times
+from ..session import checkpoint_dir
 from ..sources.exports import accepted_files, landed_rows
 from .ordering import running_totals
 
 LOAD_ORDER = ["landed_at", "source_file"]
 
 
+PARSED_TIMES = {"opening_time": "opening_time_raw", "closing_time": "closing_time_raw"}
+
+
 def row_check(numeric: bool = True) -> Column:
-    """The first failing check of a row, or null when it can become a trade."""
-    opening, closing = F.col("opening_time_raw"), F.col("closing_time_raw")
-    out = (F.when(~is_good_time_text(opening), "opening_time")
-           .when(closing.isNotNull() & ~is_good_time_text(closing), "closing_time"))
+    """The first failing check of a row with parsed `opening_time`/`closing_time`, or null when it can become a trade."""
+    out = (F.when(F.col("opening_time").isNull(), "opening_time")
+           .when(F.col("closing_time_raw").isNotNull() & F.col("closing_time").isNull(), "closing_time"))
     if numeric:
         all_fit = F.lit(True)
         for name, dtype in schemas.NUMERIC_COLUMNS:
@@ -41,13 +44,19 @@ def row_check(numeric: bool = True) -> Column:
     return out
 
 
+def with_row_check(df: DataFrame, numeric: bool = True, keep_times: bool = False) -> DataFrame:
+    """Add `reason`, the first failing row check (null for a good row), parsing each time text once."""
+    checked = with_broker_times(df, PARSED_TIMES).withColumn("reason", row_check(numeric))
+    return checked if keep_times else checked.drop(*PARSED_TIMES)
+
+
 def quarantine_bad_rows(files: DataFrame, rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Landed rows of accepted files and stored ledger rows that cannot become trades."""
-    export_bad = (landed_rows(files, rows).withColumn("reason", row_check(True))
+    export_bad = (with_row_check(landed_rows(files, rows), True)
                   .where(F.col("reason").isNotNull())
                   .select(F.lit("export").alias("origin"), "source_file", "row_num",
                           F.lit(None).cast("bigint").alias("id"), "order_id", "reason"))
-    ledger_bad = (ledger.withColumn("reason", row_check(False)).where(F.col("reason").isNotNull())
+    ledger_bad = (with_row_check(ledger, False).where(F.col("reason").isNotNull())
                   .select(F.lit("ledger").alias("origin"), "source_file",
                           F.lit(None).cast("int").alias("row_num"), "id", "order_id", "reason"))
     return export_bad.unionByName(ledger_bad)
@@ -101,7 +110,7 @@ def plan_load(files: DataFrame, rows: DataFrame, ledger: DataFrame) -> DataFrame
     or not in the ledger as it stands when the row's file is loaded) and
     `appended` (new and passing the checks).
     """
-    incoming = landed_rows(files, rows).withColumn("reason", row_check(True))
+    incoming = with_row_check(landed_rows(files, rows), True)
     order_key = F.struct(F.lit(1).alias("stage"), F.col("landed_at"), F.col("source_file"))
     incoming = incoming.withColumn("_load_key", order_key)
     stored_key = F.struct(F.lit(0).alias("stage"), F.lit(None).cast(T.TimestampType()).alias("landed_at"),
@@ -151,9 +160,15 @@ def next_id() -> Column:
 
 
 def number_appended(plan: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The appended rows of a load plan with new ids continuing after the ledger's largest id."""
+    """The appended rows of a load plan with new ids continuing after the ledger's largest id.
+
+    The appended rows are checkpointed once (to the session's checkpoint
+    folder): numbering reads them twice, for the block sizes and for the
+    rows themselves, and must not run the dedup plan twice.
+    """
+    checkpoint_dir(plan.sparkSession)
     start = ledger.agg(next_id().alias("_first_id"))
-    appended = plan.where("appended").crossJoin(F.broadcast(start))
+    appended = plan.where("appended").crossJoin(F.broadcast(start)).checkpoint(eager=True)
     return assign_ids(appended, F.col("_first_id")).drop("_first_id")
 
 

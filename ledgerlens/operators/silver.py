@@ -14,21 +14,23 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.calendar import date_parts
 from ..functions.classify import trade_outcome, trade_type
-from ..functions.timeparse import MICROS_PER_HOUR, broker_time, elapsed_micros, utc_date
-from .ingest import row_check
+from ..functions.timeparse import MICROS_PER_HOUR, elapsed_micros, utc_date
+from .ingest import with_row_check
 
 
-def good_ledger_rows(ledger: DataFrame) -> DataFrame:
-    """Ledger rows whose time texts can be read (the others are quarantined)."""
-    return ledger.where(row_check(numeric=False).isNull())
+def parse_trade_times(ledger: DataFrame) -> DataFrame:
+    """Ledger rows whose time texts can be read, with opening_time and closing_time in UTC.
 
+    Rows with a bad text are left out (they are quarantined); each text is
+    split once and the check reuses the parsed values.
+    """
+    checked = with_row_check(ledger, numeric=False, keep_times=True)
+    return checked.where(F.col("reason").isNull()).drop("reason")
 
-def parse_trade_times(ledger: DataFrame) -> DataFrame:
-    """Add opening_time and closing_time parsed from the day-first texts, in UTC."""
-    return ledger.withColumns({
-        "opening_time": broker_time("opening_time_raw"),
-        "closing_time": broker_time("closing_time_raw"),
-    })
+
+def good_ledger_rows(ledger: DataFrame) -> DataFrame:
+    """Ledger rows whose time texts can be read (the others are quarantined)."""
+    return parse_trade_times(ledger).drop("opening_time", "closing_time")
 
 
 def trade_date_parts(trades: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def classify_trades(trades: DataFrame) -> DataFrame:
 
 def silver_trades(ledger: DataFrame) -> DataFrame:
     """Refine every good ledger row into one silver trade (34 columns plus account_id)."""
-    parsed = parse_trade_times(good_ledger_rows(ledger)).withColumns({
+    parsed = parse_trade_times(ledger).withColumns({
         "direction": F.trim(F.col("opening_direction")),
         "closing_direction": F.trim(F.col("closing_direction")),
     })

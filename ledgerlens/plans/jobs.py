@@ -86,8 +86,7 @@ def silver_trades_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_trade_times_job(spark: SparkSession, root: str) -> DataFrame:
-    ledger = silver.good_ledger_rows(_landing(spark, root).ledger())
-    return silver.parse_trade_times(ledger).select("id", "opening_time", "closing_time")
+    return silver.parse_trade_times(_landing(spark, root).ledger()).select("id", "opening_time", "closing_time")
 
 
 def trade_date_parts_job(spark: SparkSession, root: str) -> DataFrame:

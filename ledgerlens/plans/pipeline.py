@@ -72,7 +72,7 @@ def etl_run(spark: SparkSession, landing_root: str, store: LayerStore, loaded_at
     figures = load_batch(store, files, rows, batch, loaded_at)
     run_id = refresh_layers(store)
     bronze = store.bronze()
-    ledger_bad = bronze.where(ingest.row_check(numeric=False).isNotNull()).count()
+    ledger_bad = ingest.with_row_check(bronze, numeric=False).where(F.col("reason").isNotNull()).count()
     rejected = exports.reject_bad_files(files, rows).count()
     silver_rows = store.read_layer("silver_trades", ["id"], run_id).count()
     daily_rows = store.read_layer("daily_pnl", ["account_id"], run_id).count()
