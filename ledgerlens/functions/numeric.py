@@ -39,10 +39,14 @@ def fits(c: Column | str, dtype: T.DecimalType) -> Column:
     """True when a non-null number fits `dtype` after rounding to its scale.
 
     A double is rounded half away from zero on its shortest decimal form by
-    the cast itself, so overflow is exactly "non-null in, null out".
+    the cast itself, so overflow is exactly "non-null in, null out".  The
+    exact cast runs only for values within 1% of the limit; anything
+    smaller surely fits, which skips the costly decimal conversion for
+    nearly every row.
     """
     c = col_(c)
-    return c.isNull() | c.try_cast(dtype).isNotNull()
+    safe = 0.99 * 10.0 ** (dtype.precision - dtype.scale)
+    return F.when(c.isNull() | (F.abs(c) < safe), F.lit(True)).otherwise(c.try_cast(dtype).isNotNull())
 
 
 def positive_part(c: Column | str) -> Column:

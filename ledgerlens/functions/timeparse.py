@@ -21,40 +21,27 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
-def time_parts(text: Column | str) -> Column:
-    """The text split into its numeric fields (day, month, year, hour, minute, second, fraction)."""
-    return F.split(col_(text), "[/ :.]")
-
-
-def time_from_parts(text: Column | str, parts: Column | str) -> Column:
-    """The instant a good time text names, else null, from the text and its `time_parts`."""
-    text, parts = col_(text), col_(parts)
-
-    def field(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
-
-    second = field(5)
-    millis = F.coalesce(F.rpad(F.get(parts, 6), 3, "0").try_cast("int"), F.lit(0))
-    seconds = ((second * 1000 + millis).cast("decimal(8,0)") / 1000).cast("decimal(8,6)")
-    stamp = F.try_make_timestamp(field(2), field(1), field(0), field(3), field(4), seconds, F.lit("UTC"))
-    return F.when(text.rlike(TIME_TEXT_PATTERN) & (second < 60), stamp)
+# Parse format of a good text once an explicit UTC offset is appended; fractions of 1-3 digits are accepted.
+PARSE_FORMAT = "d/M/yyyy H:m:s[.SSS] Z"
 
 
 def broker_time(text: Column | str) -> Column:
-    """The instant a good time text names, else null."""
-    return time_from_parts(text, time_parts(text))
+    """The instant a good time text names, else null.
 
+    The regular expression fixes the shape (digit counts, separators, nothing
+    else); the strict parser then rejects dates and times that do not exist.
+    An explicit '+0000' offset makes the result independent of the session
+    zone.  This is one native parse per text, cheap enough to be repeated
+    wherever the optimizer copies the expression.
+    """
+    text = col_(text)
+    parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(PARSE_FORMAT))
+    return F.when(text.rlike(TIME_TEXT_PATTERN), parsed)
 
-def with_broker_times(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add parsed instants {output: text column}, splitting each text once.
 
-    The split arrays are their own projection, so the field lookups read
-    them instead of re-splitting the text for every field.
-    """
-    parts = {f"_parts_{out}": time_parts(text) for out, text in columns.items()}
-    with_parts = df.withColumns(parts)
-    parsed = with_parts.withColumns({out: time_from_parts(text, f"_parts_{out}") for out, text in columns.items()})
-    return parsed.drop(*parts)
+def with_broker_times(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add parsed instants {output: text column}."""
+    return df.withColumns({out: broker_time(text) for out, text in columns.items()})
 
 
 def is_good_time_text(text: Column | str) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions.numeric import fits
 from ..functions.timeparse import with_broker_times
-from ..session import checkpoint_dir
+from ..session import materialize
 from ..sources.exports import accepted_files, landed_rows
 from .ordering import running_totals
 
@@ -162,13 +162,12 @@ def next_id() -> Column:
 def number_appended(plan: DataFrame, ledger: DataFrame) -> DataFrame:
     """The appended rows of a load plan with new ids continuing after the ledger's largest id.
 
-    The appended rows are checkpointed once (to the session's checkpoint
-    folder): numbering reads them twice, for the block sizes and for the
+    The appended rows are written once under the session's checkpoint
+    folder: numbering reads them twice, for the block sizes and for the
     rows themselves, and must not run the dedup plan twice.
     """
-    checkpoint_dir(plan.sparkSession)
     start = ledger.agg(next_id().alias("_first_id"))
-    appended = plan.where("appended").crossJoin(F.broadcast(start)).checkpoint(eager=True)
+    appended = materialize(plan.where("appended").crossJoin(F.broadcast(start)), "appended")
     return assign_ids(appended, F.col("_first_id")).drop("_first_id")
 
 

@@ -6,7 +6,8 @@ PARTITION BY would pull every row into one task, so instead:
 
 1. range-partition the rows on the order columns and sort each partition
    (Spark samples the keys, so a hot file or account is split across tasks);
-2. checkpoint that layout, so every later use sees the same partitions;
+2. store the partition number of every row as a column in a written table
+   (under the checkpoint folder), so every later use sees the same split;
 3. total each partition, turn the totals into offsets with a window over one
    row per partition (bounded by the partition count) and broadcast them;
 4. finish with a running window inside each partition plus its offset.
@@ -22,18 +23,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import materialize
 
 _PART = "_ll_part"
 
 
 def _layout(df: DataFrame, order: Sequence[str], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn(_PART, F.spark_partition_id()))
-    return ranged.checkpoint(eager=True)
+    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    return materialize(ranged, "ordered")
 
 
 def running_totals(df: DataFrame, order: Sequence[str], values: dict[str, Column],

@@ -66,3 +66,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unused sub-folder path of the checkpoint folder for one job's tables."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df, name: str):
+    """Write a DataFrame as Parquet under the checkpoint folder and read it back, cutting its lineage.
+
+    Used where a plan is read more than once and must not be recomputed (its
+    result could differ, or recomputing is costly).  Cheaper than RDD
+    checkpointing, and it survives lost executors like any stored table.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
