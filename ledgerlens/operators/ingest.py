@@ -115,9 +115,11 @@ def plan_load(files: DataFrame, rows: DataFrame, ledger: DataFrame) -> DataFrame
     incoming = incoming.withColumn("_load_key", order_key)
     stored_key = F.struct(F.lit(0).alias("stage"), F.lit(None).cast(T.TimestampType()).alias("landed_at"),
                           F.lit(None).cast(T.StringType()).alias("source_file"))
+    # A bad row gives its order no home (a null is ignored by min); expressing this as a value rather
+    # than a filter keeps the optimizer from copying the row checks into a pushed-down predicate.
+    good_key = F.when(F.col("reason").isNull(), F.col("_load_key"))
     homes = (ledger.where(F.col("order_id").isNotNull()).select("order_id", stored_key.alias("_home"))
-             .unionByName(incoming.where(F.col("order_id").isNotNull() & F.col("reason").isNull())
-                          .select("order_id", F.col("_load_key").alias("_home")))
+             .unionByName(incoming.where(F.col("order_id").isNotNull()).select("order_id", good_key.alias("_home")))
              .groupBy("order_id").agg(F.min("_home").alias("_home")))
     keyed = incoming.where(F.col("order_id").isNotNull()).join(homes, "order_id", "left")
     keyed = keyed.withColumn("is_new", F.coalesce(F.col("_home") >= F.col("_load_key"), F.lit(True)))
