@@ -66,6 +66,20 @@ def _calendar_for_join(spark: SparkSession, start: dt.date, end: dt.date) -> Dat
     return cal_df
 
 
+# Report-side types: whole numbers as 64-bit integers, money, prices and hours as doubles.
+REPORT_TYPES = {
+    "trade_date": "date", "opening_time": "timestamp", "closing_time": "timestamp",
+    "trade_year": "bigint", "trade_month": "bigint",
+    "net_pnl": "double", "balance": "double", "entry_price": "double", "closing_price": "double",
+    "trade_duration_hours": "double",
+}
+
+
+def report_types(silver: DataFrame) -> DataFrame:
+    """Silver retyped for the report model (dates, instants, integers and doubles)."""
+    return silver.withColumns({c: F.col(c).cast(t) for c, t in REPORT_TYPES.items()})
+
+
 ENRICHED_COLUMNS = ["DOW_Number", "Week_Label", "Month_Year", "Month_Sort", "Duration_Hours_PQ",
                     "Trade_Type_PQ", "Trade_Outcome_PQ", "Is_Win"]
 
@@ -89,9 +103,13 @@ def enrichment_columns() -> dict[str, Column]:
 
 
 def enriched_trades(silver: DataFrame, with_silver: bool = False) -> DataFrame:
-    """Report columns per trade, keyed by id (or appended to all silver columns)."""
+    """Report columns per trade, keyed by id, or appended to all silver columns in report types.
+
+    The recomputed classes read the exact silver values, so retyping to
+    doubles happens after them and cannot change a class.
+    """
     out = silver.withColumns(enrichment_columns())
-    return out if with_silver else out.select("id", *ENRICHED_COLUMNS)
+    return report_types(out) if with_silver else out.select("id", *ENRICHED_COLUMNS)
 
 
 def class_mismatches(silver: DataFrame) -> DataFrame:
@@ -168,6 +186,21 @@ def direction_pnl(silver: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     return agg.withColumn("win_rate_pct", pct(F.col("wins"), F.col("total_trades")).cast(schemas.PCT2))
 
 
+def symbol_pnl(silver: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """P&L, win rate and profit factor per account and symbol, to see which instruments pay."""
+    agg = silver.groupBy(*keys, "symbol").agg(
+        F.count(F.lit(1)).alias("total_trades"), F.sum("net_pnl").cast(schemas.MONEY).alias("total_pnl"),
+        F.count_if(F.col("trade_outcome") == "Win").alias("wins"),
+        F.count_if(F.col("trade_outcome") == "Loss").alias("losses"),
+        F.coalesce(F.sum(F.when(F.col("net_pnl") > 0, F.col("net_pnl"))), F.lit(0)).alias("_profit"),
+        F.sum(F.when(F.col("net_pnl") < 0, F.col("net_pnl"))).alias("_loss"))
+    return agg.select(
+        *keys, "symbol", "total_trades", "total_pnl", "wins", "losses",
+        pct(F.col("wins"), F.col("total_trades")).cast(schemas.PCT2).alias("win_rate_pct"),
+        F.round(safe_div(F.col("_profit").cast(schemas.MONEY), F.abs(F.col("_loss")).cast(schemas.MONEY)), 4)
+        .cast(schemas.MONEY).alias("profit_factor"))
+
+
 def account_summary(silver: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Written-report summary per account in one pass over its trades.
 

@@ -73,6 +73,16 @@ SELECT account_id, direction, count(*) AS total_trades, CAST(sum(net_pnl) AS DEC
          AS win_rate_pct
 FROM silver GROUP BY account_id, direction""")
 
+SYMBOL_PNL_SQL = _with(f"""
+SELECT account_id, symbol, count(*) AS total_trades, CAST(sum(net_pnl) AS DECIMAL(22,4)) AS total_pnl,
+       count(*) FILTER (WHERE trade_outcome = 'Win') AS wins,
+       count(*) FILTER (WHERE trade_outcome = 'Loss') AS losses,
+       CAST({round_div_int("count(*) FILTER (WHERE trade_outcome = 'Win') * 100", 'count(*)', 2)} AS DECIMAL(5,2))
+         AS win_rate_pct,
+       CAST({round_div_dec('coalesce(sum(net_pnl) FILTER (WHERE net_pnl > 0), 0)',
+                           'abs(sum(net_pnl) FILTER (WHERE net_pnl < 0))', 4)} AS DECIMAL(22,4)) AS profit_factor
+FROM silver GROUP BY account_id, symbol""")
+
 _SUMMARY = """
 SELECT account_id,
        CAST(arg_min_null(balance, (closing_time IS NULL, closing_time, id))

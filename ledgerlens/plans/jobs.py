@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import schemas
 from ..operators import checks, gold, ingest, kpi, report, selection, silver
 from ..sources import exports
 from .tables import Landing, with_selections
@@ -178,6 +177,10 @@ def direction_pnl_job(spark: SparkSession, root: str) -> DataFrame:
     return report.direction_pnl(_landing(spark, root).silver())
 
 
+def symbol_pnl_job(spark: SparkSession, root: str) -> DataFrame:
+    return report.symbol_pnl(_landing(spark, root).silver())
+
+
 def account_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return report.account_summary(_landing(spark, root).silver())
 
