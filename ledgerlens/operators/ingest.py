@@ -17,14 +17,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.numeric import fits
 from ..functions.timeparse import with_broker_times
 from ..session import materialize
 from ..sources.exports import accepted_files, landed_rows
-from .ordering import running_totals
+from .ordering import running_totals, with_sequence
 
 LOAD_ORDER = ["landed_at", "source_file"]
 
@@ -103,28 +102,32 @@ def load_status(new: str, duplicates: str) -> Column:
     return (F.when(F.col(new) == 0, "no_new").when(F.col(duplicates) == 0, "all_new").otherwise("mixed"))
 
 
+def file_order(files: DataFrame) -> DataFrame:
+    """Accepted files with `load_seq`, their 1-based position in landing order (landed_at, then source_file)."""
+    ordered = with_sequence(accepted_files(files).select("source_file", "landed_at"), LOAD_ORDER, "load_seq")
+    return ordered.select("source_file", "landed_at", "load_seq")
+
+
 def plan_load(files: DataFrame, rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every landed row of an accepted file, flagged for a load in landing order.
 
-    Adds `reason` (first failing row check or null), `is_new` (order id null
-    or not in the ledger as it stands when the row's file is loaded) and
-    `appended` (new and passing the checks).
+    Adds `load_seq` (its file's position), `reason` (first failing row check
+    or null), `is_new` (order id null or not in the ledger as it stands when
+    the row's file is loaded) and `appended` (new and passing the checks).
+    Each order's first home is the smallest position holding it: 0 for the
+    stored ledger, else the first file with a good row carrying it.
     """
-    incoming = with_row_check(landed_rows(files, rows), True)
-    order_key = F.struct(F.lit(1).alias("stage"), F.col("landed_at"), F.col("source_file"))
-    incoming = incoming.withColumn("_load_key", order_key)
-    stored_key = F.struct(F.lit(0).alias("stage"), F.lit(None).cast(T.TimestampType()).alias("landed_at"),
-                          F.lit(None).cast(T.StringType()).alias("source_file"))
+    incoming = with_row_check(rows.join(file_order(files), "source_file"), True)
     # A bad row gives its order no home (a null is ignored by min); expressing this as a value rather
     # than a filter keeps the optimizer from copying the row checks into a pushed-down predicate.
-    good_key = F.when(F.col("reason").isNull(), F.col("_load_key"))
-    homes = (ledger.where(F.col("order_id").isNotNull()).select("order_id", stored_key.alias("_home"))
-             .unionByName(incoming.where(F.col("order_id").isNotNull()).select("order_id", good_key.alias("_home")))
+    good_seq = F.when(F.col("reason").isNull(), F.col("load_seq"))
+    homes = (ledger.where(F.col("order_id").isNotNull()).select("order_id", F.lit(0).cast("bigint").alias("_home"))
+             .unionByName(incoming.where(F.col("order_id").isNotNull()).select("order_id", good_seq.alias("_home")))
              .groupBy("order_id").agg(F.min("_home").alias("_home")))
     keyed = incoming.where(F.col("order_id").isNotNull()).join(homes, "order_id", "left")
-    keyed = keyed.withColumn("is_new", F.coalesce(F.col("_home") >= F.col("_load_key"), F.lit(True)))
+    keyed = keyed.withColumn("is_new", F.coalesce(F.col("_home") >= F.col("load_seq"), F.lit(True)))
     blank = incoming.where(F.col("order_id").isNull()).withColumn("is_new", F.lit(True))
-    planned = keyed.drop("_home").unionByName(blank).drop("_load_key")
+    planned = keyed.drop("_home").unionByName(blank)
     return planned.withColumn("appended", F.col("is_new") & F.col("reason").isNull())
 
 

@@ -24,16 +24,28 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when its files give fewer splits than cores.
+
+    A large landing has many files and splits, and is left untouched; a
+    small one stored as a few big row groups would otherwise run its
+    row checks in a few tasks.  The round-robin exchange is planned once and
+    reused by every branch that reads the rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_export_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "export_files", schemas.EXPORT_FILE_SCHEMA)
 
 
 def read_export_rows(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "export_rows", schemas.EXPORT_ROW_SCHEMA)
+    return spread(read_table(spark, root, "export_rows", schemas.EXPORT_ROW_SCHEMA))
 
 
 def read_legacy_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "legacy_trades", schemas.LEDGER_SCHEMA)
+    return spread(read_table(spark, root, "legacy_trades", schemas.LEDGER_SCHEMA))
 
 
 def read_selections(spark: SparkSession, root: str) -> DataFrame:
