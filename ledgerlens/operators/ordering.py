@@ -29,10 +29,10 @@ _PART = "_ll_part"
 
 
 def _layout(df: DataFrame, order: Sequence[str], partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
-    return materialize(ranged, "ordered")
+    # Without an explicit count, AQE may merge neighbouring ranges of a small input; merged
+    # ranges stay in order, so the partition numbers still follow the global order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    return materialize(ranged.withColumn(_PART, F.spark_partition_id()), "ordered")
 
 
 def running_totals(df: DataFrame, order: Sequence[str], values: dict[str, Column],
