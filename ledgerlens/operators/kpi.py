@@ -29,15 +29,19 @@ def band_of(measures: DataFrame, measure: str, rule: str | None = None, keys=("s
 
 
 def band_ratios(measures: DataFrame) -> DataFrame:
-    """Four rows per selection: bands of expectancy, profit factor, Sharpe and Calmar."""
-    wide = measures.select("selection_id", *[F.col(m).cast("double").alias(m) for m in RATIO_METRICS])
-    long = wide.unpivot("selection_id", RATIO_METRICS, "metric", "value")
-    rule = F.col("metric")
-    b = (F.when(rule == "expectancy_r", band("value", "expectancy_r"))
-         .when(rule == "profit_factor", band("value", "profit_factor"))
-         .when(rule == "sharpe", band("value", "sharpe"))
-         .when(rule == "calmar", band("value", "calmar")))
-    return long.select("selection_id", "metric", "value", b.alias("band"), band_color(b).alias("color"))
+    """Four rows per selection: bands of expectancy, profit factor, Sharpe and Calmar.
+
+    Each metric's row is built with its own band rule and the four rows are
+    exploded from one array, a narrow projection per selection.
+    """
+    rows = []
+    for m in RATIO_METRICS:
+        value = F.col(m).cast("double")
+        b = band(value, m)
+        rows.append(F.struct(F.lit(m).alias("metric"), value.alias("value"), b.alias("band"),
+                             band_color(b).alias("color")))
+    return (measures.select("selection_id", F.explode(F.array(*rows)).alias("_row"))
+            .select("selection_id", "_row.metric", "_row.value", "_row.band", "_row.color"))
 
 
 GRADED = ["net_pnl", "win_rate_pct", "expectancy_r", "profit_factor", "avg_trade_r", "sharpe_ratio", "calmar_ratio",
