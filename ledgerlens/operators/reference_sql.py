@@ -355,3 +355,17 @@ WRITE_CLUSTERED_SQL = _with("SELECT trade_year, trade_month, count(*) AS rows FR
 JDBC_ROUNDTRIP_SQL = _with("""
 SELECT account_id, count(*) AS rows, CAST(coalesce(sum(net_pnl), 0) AS DECIMAL(22,4)) AS net_pnl, max(id) AS max_id
 FROM ledger GROUP BY account_id""")
+
+# The first build uses the stored ledger alone: the same chain with no landed rows.
+_STORED_ONLY_CTES = LEDGER_CTES.replace("FROM export_rows r JOIN accepted a",
+                                        "FROM (SELECT * FROM export_rows WHERE false) r JOIN accepted a")
+assert _STORED_ONLY_CTES != LEDGER_CTES
+
+BOOTSTRAP_FROM_LEDGER_SQL = f"""WITH {_STORED_ONLY_CTES.strip()}
+SELECT l.account_id, l.ledger_rows, coalesce(s.silver_rows, 0) AS silver_rows,
+       coalesce(d.daily_rows, 0) AS daily_rows, s.net_pnl
+FROM (SELECT account_id, count(*) AS ledger_rows FROM legacy_trades GROUP BY account_id) l
+LEFT JOIN (SELECT account_id, count(*) AS silver_rows, CAST(sum(net_pnl) AS DECIMAL(22,4)) AS net_pnl
+           FROM silver GROUP BY account_id) s ON l.account_id = s.account_id
+LEFT JOIN (SELECT account_id, count(*) AS daily_rows FROM daily GROUP BY account_id) d
+  ON l.account_id = d.account_id"""
