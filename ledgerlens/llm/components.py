@@ -30,23 +30,23 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every node that `links` (a, b) names, as node and component (its smallest node).
 
-    Two steps alternate until nothing changes: each node's larger neighbours, then its smaller ones, are
-    linked to its smallest neighbour instead.  Each keeps the graph connected and has no more links than
-    before, and a node with very many links is aggregated in parts.  Nulls, loops and repeated links are
+    Two steps alternate until every component is a star around its smallest node: each node's larger
+    neighbours, then its smaller ones, are linked to its smallest neighbour instead.  Both keep the graph
+    connected, and a node with very many links is aggregated in parts.  Nulls, loops and repeated links are
     ignored.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        edges = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        edges = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
         edges = materialize(edges.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                             .union(smallest).distinct(), "components")
-        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == before:
-            break
-        before = now
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        edges.select("b", "b").distinct())
+        ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                              F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("e"))
+        tangled = ends.groupBy("e.node").agg(F.sum("e.up").alias("up"), F.min("e.up").alias("least")).where(
+            "up > 1 or up = 1 and least = 0")
+        if tangled.isEmpty():
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                edges.select("b", "b").distinct())

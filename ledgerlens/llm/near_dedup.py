@@ -14,6 +14,7 @@ leaders follow until no pair of a bucket is left open.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from .words import mixed, text_bytes, word_hashes
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: At a similarity of 0.8, 28 bands of 6 slots miss one pair in 5000.
 BANDS, BAND_SLOTS = 28, 6
+#: How many times as many leaders a bucket has in each further round.
+LEADERS_GROW = 32
 _BYTES_AT_ONCE = 2 << 20
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
@@ -128,42 +131,41 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     coded = materialize(rows.mapInArrow(_bands, "id long, key string, bands array<long>"), "signatures")
     texts = coded.where("key is not null and id is not null").groupBy("key").agg(
         F.min("id").alias("first"), F.any_value("bands").alias("bands"))
-    links = _linked_texts(rows, texts, similarity)
     known = coded.select("id", "key").join(texts.select("key", "first"), "key", "left")
-    grouped = known.join(connected_components(links).withColumnRenamed("node", "first"), "first", "left")
+    grouped = known.join(_linked_texts(rows, texts, similarity).withColumnRenamed("id", "first"), "first", "left")
     group = F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id"))
     return grouped.select(F.col("id").alias(id_col), group.alias("class_id"), F.coalesce(F.col("id") == group, F.lit(True)).alias("kept"))
 
 
 def _linked_texts(rows: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that join all texts which bands bring together and whose overlap suffices."""
-    placed = texts.select(F.col("first").alias("id"), F.explode("bands").alias("bucket")).distinct()
+    """The component of every text that is linked to another, by its first id."""
+    placed = texts.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(placed.join(shared, "bucket"), "buckets")
     # The text that meets most others is most likely the one that they were copied from: it leads.
     central = members.groupBy("id").agg(F.sum("n").alias("met"))
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("met").desc(), "id"))
     members = materialize(members.join(central, "id").select("bucket", "id", rank.alias("rank")), "members")
-    wanted = members.select("id").distinct().join(texts.select("key", F.col("first").alias("id")), "id")
-    compared = materialize(rows.select("id", "key", "text").join(wanted, ["id", "key"]).dropDuplicates(["id", "key"])
-                           .select("id", "text"), "texts")
+    wanted = central.select("id").join(texts.select("key", F.col("first").alias("id")), "id")
+    compared = materialize(rows.join(wanted, ["id", "key"]).dropDuplicates(["id", "key"]).select("id", "text"), "texts")
 
     overlap = F.arrow_udf(weighted_jaccard, "double")
-    links = members.sparkSession.createDataFrame([], "a long, b long")
-    grouped, begin, end = members.withColumn("group", F.col("id")), 1, 1
+    links, begin, end = [], 1, 1
+    groups = members.sparkSession.createDataFrame([], "id long, component long")
     while True:
+        grouped = members.join(groups, "id", "left").select("bucket", "id", "rank", F.coalesce("component", "id").alias("group"))
         open_buckets = grouped.groupBy("bucket").agg(
             F.min("group").alias("low"), F.max("group").alias("high"), F.max("rank").alias("last")).where(
             (F.col("low") != F.col("high")) & (F.col("last") > begin)).select("bucket")
-        leaders = (grouped.where(F.col("rank").between(begin, end)).join(open_buckets, "bucket")
-                   .select("bucket", F.col("id").alias("b"), F.col("rank").alias("lead"), F.col("group").alias("theirs")))
-        pairs = materialize(grouped.join(leaders, "bucket").where("rank > lead and group <> theirs")
-                            .select(F.col("id").alias("a"), "b").distinct(), "pairs")
-        if pairs.isEmpty() and open_buckets.isEmpty():
-            return links
+        waiting = materialize(grouped.join(open_buckets, "bucket"), "open")
+        if waiting.isEmpty():
+            return groups
+        leaders = waiting.where(F.col("rank").between(begin, end)).select(
+            "bucket", F.col("id").alias("b"), F.col("rank").alias("lead"), F.col("group").alias("theirs"))
+        pairs = waiting.join(leaders, "bucket").where("rank > lead and group <> theirs").select(F.col("id").alias("a"), "b").distinct()
         sides = (pairs.join(compared.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
                  .join(compared.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"))
-        links = links.union(materialize(sides.where(overlap("left", "right") >= similarity).select("a", "b"), "links"))
-        groups = connected_components(links).select(F.col("node").alias("id"), "component")
-        grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-        begin, end = end + 1, end * 8 + 1
+        links.append(materialize(sides.where(overlap("left", "right") >= similarity).select("a", "b"), "links"))
+        groups = connected_components(reduce(DataFrame.union, links))
+        groups = groups.withColumnRenamed("node", "id")
+        begin, end = end + 1, end * LEADERS_GROW

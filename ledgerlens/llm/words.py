@@ -8,7 +8,7 @@ import pyarrow as pa
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _ODD = 0x9E3779B97F4A7C15
-_CHUNK = 1 << 20
+_CHUNK = 1 << 17
 #: Powers of an odd number and of its inverse, modulo 2**64.
 _POWERS, _INVERSE = (np.array([1] + [base] * _CHUNK, np.uint64).cumprod(dtype=np.uint64) for base in (_ODD, pow(_ODD, -1, 1 << 64)))
 
