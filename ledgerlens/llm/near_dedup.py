@@ -30,7 +30,7 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: At a similarity of 0.8, 28 bands of 6 slots miss one pair in 5000.
 BANDS, BAND_SLOTS = 28, 6
 #: How many times as many leaders a bucket has in each further round.
-LEADERS_GROW = 32
+LEADERS_GROW = 16
 _BYTES_AT_ONCE = 2 << 20
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
@@ -155,14 +155,15 @@ def _linked_texts(rows: DataFrame, texts: DataFrame, similarity: float) -> DataF
     while True:
         grouped = members.join(groups, "id", "left").select("bucket", "id", "rank", F.coalesce("component", "id").alias("group"))
         open_buckets = grouped.groupBy("bucket").agg(
-            F.min("group").alias("low"), F.max("group").alias("high"), F.max("rank").alias("last")).where(
-            (F.col("low") != F.col("high")) & (F.col("last") > begin)).select("bucket")
-        waiting = materialize(grouped.join(open_buckets, "bucket"), "open")
+            F.min("group").alias("low"), F.max("group").alias("high"), F.max("rank").alias("last"),
+            F.min_by("group", "rank").alias("main")).where((F.col("low") != F.col("high")) & (F.col("last") >= begin))
+        waiting = materialize(grouped.join(open_buckets.select("bucket", "main"), "bucket"), "open")
         if waiting.isEmpty():
             return groups
-        leaders = waiting.where(F.col("rank").between(begin, end)).select(
-            "bucket", F.col("id").alias("b"), F.col("rank").alias("lead"), F.col("group").alias("theirs"))
-        pairs = waiting.join(leaders, "bucket").where("rank > lead and group <> theirs").select(F.col("id").alias("a"), "b").distinct()
+        # Of two texts in different groups at least one is outside the first leader's group, so only those ask.
+        leaders = waiting.where(F.col("rank").between(begin, end)).select("bucket", F.col("id").alias("b"), F.col("group").alias("theirs"))
+        pairs = (waiting.where("group <> main or rank = 1").join(leaders, "bucket").where("group <> theirs")
+                 .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct())
         sides = (pairs.join(compared.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
                  .join(compared.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"))
         links.append(materialize(sides.where(overlap("left", "right") >= similarity).select("a", "b"), "links"))
