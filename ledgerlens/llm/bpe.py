@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A space before a visible character always begins a piece.
 _WORD_START = re.compile(r" (?=\S)")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
+ROWS_AT_ONCE = 512
 DECODED_AT_ONCE = 1 << 16
 
 
@@ -170,7 +171,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(SparkFiles.get(name))
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             coded = [tokenizer.encode(text) if text else b"" for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, coded)], dtype=np.int64) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
