@@ -20,21 +20,6 @@ def safe_div(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(col_(num), col_(den))
 
 
-def div_or(num: Column | str, den: Column | str, fallback) -> Column:
-    """num / den with a fallback for a zero or null denominator or a null result."""
-    return F.coalesce(safe_div(num, den), F.lit(fallback))
-
-
-def round_to(c: Column | str, places: int, dtype: T.DataType | None = None) -> Column:
-    """Round half away from zero, then optionally cast to the stored type."""
-    out = F.round(col_(c), places)
-    return out.cast(dtype) if dtype is not None else out
-
-
-def dec(c: Column | str, precision: int, scale: int) -> Column:
-    return col_(c).cast(T.DecimalType(precision, scale))
-
-
 def fits(c: Column | str, dtype: T.DecimalType) -> Column:
     """True when a non-null number fits `dtype` after rounding to its scale.
 
@@ -47,13 +32,3 @@ def fits(c: Column | str, dtype: T.DecimalType) -> Column:
     c = col_(c)
     safe = 0.99 * 10.0 ** (dtype.precision - dtype.scale)
     return F.when(c.isNull() | (F.abs(c) < safe), F.lit(True)).otherwise(c.try_cast(dtype).isNotNull())
-
-
-def positive_part(c: Column | str) -> Column:
-    c = col_(c)
-    return F.when(c > 0, c)
-
-
-def negative_part(c: Column | str) -> Column:
-    c = col_(c)
-    return F.when(c < 0, c)

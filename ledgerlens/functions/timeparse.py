@@ -16,7 +16,6 @@ from .numeric import col_
 
 TIME_TEXT_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]{1,3})?$"
 # Printing format whose output reads back to the same instant.
-PRINT_FORMAT = "dd/MM/yyyy HH:mm:ss.SSS"
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -44,11 +43,6 @@ def with_broker_times(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return df.withColumns({out: broker_time(text) for out, text in columns.items()})
 
 
-def is_good_time_text(text: Column | str) -> Column:
-    """True for a good time text; false for null or bad text."""
-    return F.coalesce(broker_time(text).isNotNull(), F.lit(False))
-
-
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, independent of the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / MICROS_PER_DAY).cast("int"))

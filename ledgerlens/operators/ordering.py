@@ -54,10 +54,3 @@ def running_totals(df: DataFrame, order: Sequence[str], values: dict[str, Column
     for (name, a) in zip(values.keys(), amounts):
         out = out.withColumn(name, F.col(f"{a}_off") + F.coalesce(F.sum(a).over(local), F.lit(0)))
     return out.drop(_PART, *amounts, *[f"{a}_off" for a in amounts])
-
-
-def with_sequence(df: DataFrame, order: Sequence[str], name: str, start: int = 1,
-                  partitions: int | None = None) -> DataFrame:
-    """Add consecutive numbers from `start` in the global `order`."""
-    out = running_totals(df, order, {name: F.lit(1)}, inclusive=False, partitions=partitions)
-    return out.withColumn(name, (F.col(name) + start).cast("bigint"))

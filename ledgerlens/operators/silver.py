@@ -28,11 +28,6 @@ def parse_trade_times(ledger: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def good_ledger_rows(ledger: DataFrame) -> DataFrame:
-    """Ledger rows whose time texts can be read (the others are quarantined)."""
-    return parse_trade_times(ledger).drop("opening_time", "closing_time")
-
-
 def trade_date_parts(trades: DataFrame) -> DataFrame:
     """Add trade_date (UTC date of the opening time) and its calendar attributes."""
     dated = trades.withColumn("trade_date", utc_date("opening_time"))

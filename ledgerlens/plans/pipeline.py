@@ -68,7 +68,8 @@ def etl_run(spark: SparkSession, landing_root: str, store: LayerStore, loaded_at
     files = exports.read_export_files(spark, landing_root)
     rows = exports.read_export_rows(spark, landing_root)
     bootstrap(store, exports.read_legacy_ledger(spark, landing_root))
-    batch = store.new_run_id().replace("run-", "load-")
+    # Until its run is published a load keeps its name, so a rerun after a stop replaces what it had stored.
+    batch = f"load-{len(store.published_runs()):010d}"
     figures = load_batch(store, files, rows, batch, loaded_at)
     run_id = refresh_layers(store)
     bronze = store.bronze()

@@ -9,7 +9,6 @@ turning into a silent null.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,20 +45,16 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses `spark.checkpoint.dir` when the cluster names one.  Only when it is
-    unset (a local session, as in tests) a fresh local folder is taken and
-    recorded in the session so later calls agree.
+    Uses `spark.checkpoint.dir` when the cluster names one, and a folder in the
+    session's warehouse when it is unset.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    local = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    shared = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:").rstrip("/") + "/_staging"
+    spark.sparkContext.setCheckpointDir(shared)
+    return shared
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

@@ -1 +1 @@
-"""Readers and writers: landed exports, stored layers, JDBC and workbooks."""
+"""Readers and writers: landed exports, stored layers and JDBC."""

@@ -119,11 +119,11 @@ CLUSTER_COLUMNS = ("trade_year", "trade_month")
 def write_clustered(silver: DataFrame, target: str) -> None:
     """Store trades partitioned by year and month, sorted by date within each partition.
 
-    Rows are shuffled once by (year, month, date) ranges so each task writes
-    few partition folders and Parquet row-group statistics on trade_date stay
-    tight for date lookups.
+    Rows are shuffled once by (year, month, date, id) ranges so each task writes
+    few partition folders, Parquet row-group statistics on trade_date stay
+    tight for date lookups, and a day with very many trades is split over tasks.
     """
-    (silver.repartitionByRange(*CLUSTER_COLUMNS, "trade_date")
+    (silver.repartitionByRange(*CLUSTER_COLUMNS, "trade_date", "id")
      .sortWithinPartitions(*CLUSTER_COLUMNS, "trade_date", "account_id")
      .write.mode("overwrite").partitionBy(*CLUSTER_COLUMNS).parquet(target))
 

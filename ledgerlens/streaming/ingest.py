@@ -7,11 +7,15 @@ the stream's state and never expires, so there is no watermark and a late
 file is never dropped.  A micro-batch is stored as its own ledger partition
 named by its batch id, and planned against the ledger without that
 partition, so a batch replayed after a restart yields the same rows and ids
-and replaces its partition: no file is lost or loaded twice.
+and replaces its partition: no file is lost or loaded twice.  Files count
+whatever their age, and the file register is read afresh for every batch; a
+batch with rows of a file that is not registered yet fails, to be retried.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from .. import schemas
@@ -19,27 +23,34 @@ from ..plans import pipeline
 from ..sources.layers import LayerStore
 
 FILES_PER_BATCH = 64
+#: By default a file stream skips files that are a week older than the newest; copies keep old times.
+ANY_AGE = "36500d"
 
 
 def landed_stream(spark: SparkSession, landing_path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Landed export rows as a stream, oldest files first, with the declared schema."""
     return (spark.readStream.schema(schemas.EXPORT_ROW_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing_path))
+            .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", ANY_AGE).parquet(landing_path))
 
 
 def batch_name(batch_id: int) -> str:
     return f"stream-{batch_id:010d}"
 
 
-def ingest_stream(spark: SparkSession, landing_path: str, files: DataFrame, store: LayerStore, checkpoint: str,
+def ingest_stream(spark: SparkSession, landing_path: str, register: Callable[[], DataFrame], store: LayerStore, checkpoint: str,
                   refresh: bool = False, files_per_batch: int = FILES_PER_BATCH,
                   loaded_at: Column | None = None, available_now: bool = True):
     """Run the ingestion stream; with `refresh` every batch also rebuilds and publishes silver and gold.
 
     With `available_now` the stream processes what has landed and stops
     (restartable from `checkpoint`); otherwise the running query is returned.
+    `register` reads the register of landed files as it stands.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        files = register()
+        unknown = batch.select("source_file").distinct().join(files, "source_file", "left_anti").first()
+        if unknown:
+            raise LookupError(f"rows of {unknown['source_file']} landed before the file was registered")
         pipeline.load_batch(store, files, batch, batch_name(batch_id), loaded_at)
         if refresh:
             pipeline.refresh_layers(store)
