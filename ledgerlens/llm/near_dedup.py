@@ -6,9 +6,11 @@ falls into a random slot; a slot keeps its earliest point.  Two texts agree in a
 slot with the probability of their weighted Jaccard similarity.  Only points before
 the latest slot's time matter, so most shingles are done after one or two.
 
-Bands of slots bring similar texts together in buckets.  There, texts are compared
-to a few leaders instead of all with all, and only if no link joins them yet; more
-leaders follow until no pair of a bucket is left open.
+Bands of slots bring similar texts together in buckets.  There, every text is
+compared to one leader, which links most groups of copies.  Texts of buckets that
+stay apart meet again by their rarest shingles, of which texts that share a long
+common passage but differ otherwise have none in common.  They are compared to some
+leaders at a time, and only if no link joins them yet, until no pair is left open.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ from .words import mixed, text_bytes, word_hashes
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: At a similarity of 0.8, 28 bands of 6 slots miss one pair in 5000.
 BANDS, BAND_SLOTS = 28, 6
-#: How many times as many leaders a bucket has in each further round.
-LEADERS_GROW = 16
+#: How many leaders a bucket of rare shingles has at first, and how many times as many in each further round.
+FIRST_LEADERS, LEADERS_GROW = 16, 16
+#: Shingles are counted by hash in this many counters, whatever the size of the corpus.
+COUNTERS = 1 << 18
 _BYTES_AT_ONCE = 2 << 20
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
@@ -137,6 +141,55 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     return grouped.select(F.col("id").alias(id_col), group.alias("class_id"), F.coalesce(F.col("id") == group, F.lit(True)).alias("kept"))
 
 
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of these texts fall into each counter."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for piece in _pieces(batch.column("text")):
+            _, key, _ = weighted_shingles(batch.column("text")[piece])
+            counts += np.bincount((key % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    some = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["counter", "n"])
+
+
+def rare_shingles(texts: pa.Array, counts: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
+    """The rarest shingles of each text, enough that two similar texts share one.
+
+    Returns the number of the text, a hash, the text's size, how many of its shingles are no rarer, and
+    whether the shingle leads.  Of two texts with an overlap of `similarity` or more, a leading shingle of the
+    smaller is among those of the larger, and from there on both have enough left for the overlap.
+    Rarity is only roughly known, but any order that is the same for all texts gives right results.
+    """
+    doc, key, weight = weighted_shingles(texts)
+    ends = np.cumsum(weight)
+    repeat = np.arange(weight.sum()) - np.repeat(ends - weight, weight)
+    doc, key = np.repeat(doc, weight), np.repeat(key, weight)
+    order = np.lexsort((repeat, key, counts[(key % np.uint64(COUNTERS)).astype(np.int64)], doc))
+    doc, key, repeat = doc[order], key[order], repeat[order]
+    size = np.bincount(doc, minlength=len(texts))
+    place, size = np.arange(len(doc)) - (np.cumsum(size) - size)[doc], size[doc]
+    # The smallest overlaps with a text of any size, and with one that is no smaller.
+    least, same = (np.ceil(share * size - 1e-6) for share in (similarity, 2 * similarity / (1 + similarity)))
+    some = place <= size - least
+    bucket = mixed(key + repeat.astype(np.uint64) * _MIX).view(np.int64)
+    return tuple(x[some] for x in (doc, bucket, size, size - place, place <= size - same))
+
+
+def _by_rare_shingle(texts: DataFrame, similarity: float) -> DataFrame:
+    """A row for each text and each of its rare shingles, as bucket."""
+    counts = np.zeros(COUNTERS, np.int64)
+    found = texts.mapInArrow(_shingle_counts, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in _pieces(batch.column("text")):
+                doc, *columns = rare_shingles(batch.column("text")[piece], counts, similarity)
+                ids = batch.column("id")[piece].take(pa.array(doc))
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["id", "bucket", "size", "rest", "leads"])
+    return texts.mapInArrow(rows, "id long, bucket long, size long, rest long, leads boolean")
+
+
 def _linked_texts(rows: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The component of every text that is linked to another, by its first id."""
     placed = texts.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
@@ -144,29 +197,40 @@ def _linked_texts(rows: DataFrame, texts: DataFrame, similarity: float) -> DataF
     members = materialize(placed.join(shared, "bucket"), "buckets")
     # The text that meets most others is most likely the one that they were copied from: it leads.
     central = members.groupBy("id").agg(F.sum("n").alias("met"))
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("met").desc(), "id"))
-    members = materialize(members.join(central, "id").select("bucket", "id", rank.alias("rank")), "members")
+    leaders = members.join(central, "id").groupBy("bucket").agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("b"))
     wanted = central.select("id").join(texts.select("key", F.col("first").alias("id")), "id")
     compared = materialize(rows.join(wanted, ["id", "key"]).dropDuplicates(["id", "key"]).select("id", "text"), "texts")
-
     overlap = F.arrow_udf(weighted_jaccard, "double")
-    links, begin, end = [], 1, 1
-    groups = members.sparkSession.createDataFrame([], "id long, component long")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.where("id <> b").select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
+        sides = (pairs.join(compared.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
+                 .join(compared.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"))
+        return materialize(sides.where(overlap("left", "right") >= similarity).select("a", "b"), "links")
+
+    def grouped(buckets: DataFrame) -> DataFrame:
+        return buckets.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+
+    links = [linked(members.join(leaders, "bucket"))]
+    groups = connected_components(links[0]).withColumnRenamed("node", "id")
+    # Buckets whose texts are still apart are split by rare shingles, which texts with little but a common passage don't share.
+    apart = grouped(members.where("n > 2")).groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    unsettled = members.join(apart, "bucket", "left_semi").select("id").distinct()
+    rare = _by_rare_shingle(compared.join(unsettled, "id", "left_semi"), similarity)
+    members, begin, end = materialize(rare, "rare_shingles"), 1, FIRST_LEADERS
     while True:
-        grouped = members.join(groups, "id", "left").select("bucket", "id", "rank", F.coalesce("component", "id").alias("group"))
-        open_buckets = grouped.groupBy("bucket").agg(
-            F.min("group").alias("low"), F.max("group").alias("high"), F.max("rank").alias("last"),
-            F.min_by("group", "rank").alias("main")).where((F.col("low") != F.col("high")) & (F.col("last") >= begin))
-        waiting = materialize(grouped.join(open_buckets.select("bucket", "main"), "bucket"), "open")
+        # Leaders come in an order that is the same in all buckets, a share of each bucket at a time.
+        turn = F.floor((F.xxhash64("id") / 2.0 ** 64 + 0.5) * F.col("n")) + 1
+        buckets = grouped(members).groupBy("bucket").agg(
+            F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"), F.max("leads").alias("led")
+        ).where("low <> high and led").select("bucket", "n")
+        waiting = materialize(grouped(members).join(buckets.where(F.col("n") >= begin), "bucket").withColumn("turn", turn), "open")
         if waiting.isEmpty():
             return groups
-        # Of two texts in different groups at least one is outside the first leader's group, so only those ask.
-        leaders = waiting.where(F.col("rank").between(begin, end)).select("bucket", F.col("id").alias("b"), F.col("group").alias("theirs"))
-        pairs = (waiting.where("group <> main or rank = 1").join(leaders, "bucket").where("group <> theirs")
-                 .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct())
-        sides = (pairs.join(compared.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
-                 .join(compared.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"))
-        links.append(materialize(sides.where(overlap("left", "right") >= similarity).select("a", "b"), "links"))
-        groups = connected_components(reduce(DataFrame.union, links))
-        groups = groups.withColumnRenamed("node", "id")
+        leaders = waiting.where(F.col("leads") & F.col("turn").between(begin, end)).select(
+            "bucket", F.col("id").alias("b"), F.col("group").alias("theirs"), F.col("size").alias("b_size"), F.col("rest").alias("b_rest"))
+        common = (F.col("size") + F.col("b_size")) * (similarity / (1 + similarity)) - 1e-6
+        pairs = waiting.join(leaders, "bucket").where((F.col("group") != F.col("theirs")) & (F.least("rest", "b_rest") >= common))
+        links.append(linked(pairs))
+        groups = connected_components(reduce(DataFrame.union, links)).withColumnRenamed("node", "id")
         begin, end = end + 1, end * LEADERS_GROW
