@@ -25,7 +25,7 @@ def currency(value: Column | str, symbol: str = "$") -> Column:
 
 def percent(fraction: Column | str) -> Column:
     """A fraction as a percentage: 0.375 -> '37.50%'."""
-    v = col_(fraction) * 100
+    v = F.round(col_(fraction), 4) * 100
     return F.when(v.isNotNull(), F.concat(_two_places(v), F.lit("%")))
 
 

@@ -6,6 +6,8 @@ zero or null denominator yields null instead of an error or infinity.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,29 @@ def safe_div(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(col_(num), col_(den))
 
 
+def units(c: Column | str) -> Column:
+    """A decimal of up to four places as a whole number of ten-thousandths."""
+    return (col_(c).cast("decimal(22,4)") * 10000).cast("decimal(26,0)")
+
+
+def whole(c: Column | str) -> Column:
+    """A count as a decimal, so that products with `units` stay exact."""
+    return col_(c).cast("decimal(12,0)")
+
+
+def round_ratio(num: Column, den: Column, places: int) -> Column:
+    """num / den of whole decimals, rounded half away from zero without a rounded quotient in between."""
+    size = F.abs(den)
+    steps = F.call_function("div", F.abs(num) * (2 * 10 ** places) + size, F.nullif(size * 2, F.lit(0).cast("decimal(38,0)")))
+    signed = F.when((num < 0) != (den < 0), -steps).otherwise(steps)
+    return (signed.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(22,{places})")
+
+
+def round_double(c: Column, places: int) -> Column:
+    """A computed double rounded half away from zero, once its own error of some 1e-16 is rounded off."""
+    return F.round(F.round(c, 12), places)
+
+
 def fits(c: Column | str, dtype: T.DecimalType) -> Column:
     """True when a non-null number fits `dtype` after rounding to its scale.
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.calendar import date_parts
-from ..functions.numeric import safe_div
+from ..functions.numeric import round_double, round_ratio, safe_div, units, whole
 
 KEYS = ("account_id",)
 TRADING_DAYS_PER_YEAR = 252
@@ -221,9 +221,9 @@ def performance_metrics(silver: DataFrame, daily: DataFrame, keys: Sequence[str]
     sharpe = safe_div(F.col("avg_daily_pnl"), F.col("stddev_daily_pnl")) * F.sqrt(F.lit(float(annual_days)))
     net = F.col("_sum").cast(schemas.MONEY)
     start = F.col("_first.balance")
-    annual = safe_div(safe_div(net.cast("double"), start.cast("double")) * annual_days,
-                      F.col("trading_days").cast("double"))
-    calmar = safe_div(annual, F.abs(F.col("max_drawdown_pct").cast("double")) / 100)
+    # net / start * 252 / days / (|drawdown %| / 100) as one fraction.
+    calmar = round_ratio(units(net) * (annual_days * 100 * 10000),
+                         units(start) * whole("trading_days") * F.abs(units("max_drawdown_pct")), 4)
     gross_profit = F.coalesce(F.col("_pos_sum"), F.lit(0)).cast(schemas.MONEY)
     gross_loss = F.abs(F.coalesce(F.col("_neg_sum"), F.lit(0))).cast(schemas.MONEY)
     return j.select(
@@ -231,10 +231,10 @@ def performance_metrics(silver: DataFrame, daily: DataFrame, keys: Sequence[str]
         gross_profit.alias("gross_profit"), gross_loss.alias("gross_loss"),
         pct(F.col("wins"), F.col("total_trades")).cast(schemas.PCT2).alias("win_rate_pct"),
         F.round(safe_div(gross_profit, gross_loss), 4).cast(schemas.MONEY).alias("profit_factor"),
-        F.round(expectancy, 4).alias("expectancy_r"),
+        round_double(expectancy, 4).alias("expectancy_r"),
         F.round(exact_mean(F.col("_sum"), F.col("_n")), 4).cast(schemas.MONEY).alias("avg_trade_pnl"),
         F.round(sharpe, 4).alias("sharpe_ratio"),
-        F.round(calmar, 4).alias("calmar_ratio"),
+        calmar.cast("double").alias("calmar_ratio"),
         F.round(safe_div(net, F.abs(F.col("max_drawdown_abs"))), 4).cast(schemas.MONEY).alias("recovery_factor"),
         F.col("max_drawdown_pct").cast(schemas.MONEY).alias("max_drawdown_pct"),
         F.col("max_drawdown_abs").cast(schemas.BALANCE).alias("max_drawdown_abs"),

@@ -316,14 +316,13 @@ PERFORMANCE_METRICS_SELECT = f"""
 SELECT t.account_id, total_trades, net_pnl, wins, losses, breakevens, gross_profit, gross_loss,
        CAST({round_div_int('wins * 100', 'total_trades', 2)} AS DECIMAL(5,2)) AS win_rate_pct,
        CAST({round_div_dec('gross_profit', 'gross_loss', 4)} AS DECIMAL(22,4)) AS profit_factor,
-       round((CAST(wins AS DOUBLE) / total_trades * coalesce(avg_win_raw, 0.0)
-              + CAST(losses AS DOUBLE) / total_trades * avg_loss_raw) / nullif(abs(avg_loss_raw), 0), 4)
+       round(round((CAST(wins AS DOUBLE) / total_trades * coalesce(avg_win_raw, 0.0)
+              + CAST(losses AS DOUBLE) / total_trades * avg_loss_raw) / nullif(abs(avg_loss_raw), 0), 12), 4)
          AS expectancy_r,
        avg_trade_pnl,
        round(avg_daily_pnl / nullif(stddev_daily_pnl, 0) * sqrt(252), 4) AS sharpe_ratio,
-       round((CAST(net_pnl AS DOUBLE) / nullif(CAST(starting_balance AS DOUBLE), 0) * 252
-              / nullif(CAST(trading_days AS DOUBLE), 0))
-             / nullif(abs(CAST(max_drawdown_pct AS DOUBLE)) / 100, 0), 4) AS calmar_ratio,
+       CAST({round_div_int(f"{scaled('net_pnl')} * 252000000",
+                           f"{scaled('starting_balance')} * trading_days * abs({scaled('max_drawdown_pct')})", 4)} AS DOUBLE) AS calmar_ratio,
        CAST({round_div_dec('net_pnl', 'abs(max_drawdown_abs)', 4)} AS DECIMAL(22,4)) AS recovery_factor,
        max_drawdown_pct, max_drawdown_abs
 FROM totals t JOIN days d ON t.account_id = d.account_id"""

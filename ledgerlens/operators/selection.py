@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.numeric import safe_div
-from .gold import DEC_COUNT, exact_mean
+from ..functions.numeric import round_double, round_ratio, safe_div, units, whole
+from .gold import exact_mean
 
 DEFAULT_TITLE_PREFIX = "Trading Performance: "
 TITLE_DATE_FORMAT = "dd MMM yyyy"
@@ -127,15 +127,19 @@ def global_risk_unit(silver: DataFrame) -> DataFrame:
         F.count(F.when(neg, F.col("net_pnl"))).alias("_neg_n"))
 
 
+def _mean_in_r(total: str, count: str) -> Column:
+    """Mean P&L over the 1R by sign, to 2 places: sum * negatives / (count * |negative sum|)."""
+    return round_ratio(units(total) * whole("_neg_n"), whole(count) * F.abs(units("_neg_sum")), 2)
+
+
 def unfiltered_avg_trade_r(totals: DataFrame, units: DataFrame) -> DataFrame:
     """Average trade in R of each whole account: mean P&L over the 1R by sign, 2 places, 0 as fallback.
 
     `totals` holds per account `_s` (P&L sum) and `_n` (non-null P&L count).
     """
     j = totals.join(units, "account_id", "left")
-    avg_r = safe_div(F.col("_s").cast(schemas.MONEY) * F.col("_neg_n").cast(DEC_COUNT),
-                     F.col("_n").cast(DEC_COUNT) * F.abs(F.col("_neg_sum")).cast(schemas.MONEY))
-    return j.select("account_id", F.coalesce(F.round(avg_r, 2), F.lit(0)).cast("decimal(22,2)").alias("avg_trade_r"))
+    avg_r = _mean_in_r("_s", "_n")
+    return j.select("account_id", F.coalesce(avg_r, F.lit(0)).cast("decimal(22,2)").alias("avg_trade_r"))
 
 
 def risk_unit_report(units: DataFrame) -> DataFrame:
@@ -204,25 +208,22 @@ def measure_columns() -> dict[str, Column]:
                   + loss_rate * F.coalesce(safe_div(avg_loss, one_r_outcome), F.lit(0.0)))
     profit_factor = safe_div(F.coalesce(F.col("pos_sum"), F.lit(0)).cast(schemas.MONEY),
                              F.abs(F.col("neg_sum")).cast(schemas.MONEY))
-    # mean P&L / (|negative sum| / negatives) = sum * negatives / (count * |negative sum|), exactly.
-    avg_r = safe_div((F.col("pnl_sum").cast(schemas.MONEY) * F.col("_neg_n").cast(DEC_COUNT)),
-                     (F.col("pnl_n").cast(DEC_COUNT) * F.abs(F.col("_neg_sum")).cast(schemas.MONEY)))
+    avg_r = _mean_in_r("pnl_sum", "pnl_n")
     sharpe = F.when(F.col("day_n") >= 2, safe_div(F.col("day_mean"), F.col("day_sd")) * F.sqrt(F.lit(252.0)))
     start = F.col("first.balance")
     days = F.coalesce(F.col("days"), F.lit(0))
     # net / start * 252 / days / (|worst dd %| / 100), as one exact quotient.
     calmar = F.when(days == 0, F.when(start.isNotNull() & (start != 0) & (F.col("worst_dd_pct") != 0), F.lit(0))).otherwise(
-        safe_div(net * F.lit(25200), (start * days.cast(DEC_COUNT)).cast("decimal(38,4)")
-                 * F.abs(F.col("worst_dd_pct"))))
+        round_ratio(units(net) * (25200 * 10000), units(start) * whole(days) * F.abs(units("worst_dd_pct")), 2))
     recovery = safe_div(net, F.abs(F.col("worst_dd_abs")))
     return {
         "net_pnl": net,
         "win_rate": win_rate,
-        "expectancy_r": F.round(expectancy, 2).cast("decimal(22,2)"),
+        "expectancy_r": round_double(expectancy, 2).cast("decimal(22,2)"),
         "profit_factor": F.round(profit_factor, 2).cast("decimal(22,2)"),
-        "avg_trade_r": F.coalesce(F.round(avg_r, 2), F.lit(0)).cast("decimal(22,2)"),
+        "avg_trade_r": F.coalesce(avg_r, F.lit(0)).cast("decimal(22,2)"),
         "sharpe": F.round(sharpe, 2),
-        "calmar": F.round(calmar, 2).cast("decimal(22,2)"),
+        "calmar": calmar.cast("decimal(22,2)"),
         "recovery_factor": F.round(recovery, 2).cast("decimal(22,2)"),
         "start_balance": start.cast(schemas.BALANCE),
     }
@@ -254,8 +255,7 @@ def selection_kpis_by_type(selections: DataFrame, silver: DataFrame, curve: Data
         F.sum(F.when(F.col("trade_outcome") == "Win", F.col("n"))).alias("wins"))
     units = global_risk_unit(silver).select("account_id", "_neg_sum", "_neg_n")
     j = per.join(units, "account_id", "left")
-    avg_r = safe_div((F.col("pnl_sum").cast(schemas.MONEY) * F.col("_neg_n").cast(DEC_COUNT)),
-                     (F.col("pnl_n").cast(DEC_COUNT) * F.abs(F.col("_neg_sum")).cast(schemas.MONEY)))
+    avg_r = _mean_in_r("pnl_sum", "pnl_n")
     return j.select(
         "selection_id", "trade_type", F.col("trades").cast("bigint").alias("trades"),
         F.col("pnl_sum").cast(schemas.MONEY).alias("net_pnl"),
@@ -263,4 +263,4 @@ def selection_kpis_by_type(selections: DataFrame, silver: DataFrame, curve: Data
         .alias("win_rate"),
         F.round(safe_div(F.coalesce(F.col("pos_sum"), F.lit(0)).cast(schemas.MONEY),
                          F.abs(F.col("neg_sum")).cast(schemas.MONEY)), 2).cast("decimal(22,2)").alias("profit_factor"),
-        F.coalesce(F.round(avg_r, 2), F.lit(0)).cast("decimal(22,2)").alias("avg_trade_r"))
+        F.coalesce(avg_r, F.lit(0)).cast("decimal(22,2)").alias("avg_trade_r"))

@@ -53,10 +53,10 @@ measures AS (
            || coalesce(strftime(p.last_day, '%d %b %Y'), '') AS title,
          CAST(coalesce(p.pnl_sum, 0) AS DECIMAL(22,4)) AS net_pnl,
          coalesce(CAST(p.wins AS DOUBLE) / nullif(p.n, 0), 0.0) AS win_rate,
-         CAST(round(coalesce(CAST(p.wins AS DOUBLE) / nullif(p.n, 0), 0.0)
+         CAST(round(round(coalesce(CAST(p.wins AS DOUBLE) / nullif(p.n, 0), 0.0)
                     * coalesce(coalesce(p.avg_win, 0.0) / nullif(u.one_r_outcome, 0), 0.0)
                   + coalesce(CAST(p.losses AS DOUBLE) / nullif(p.n, 0), 0.0)
-                    * coalesce(coalesce(p.avg_loss, 0.0) / nullif(u.one_r_outcome, 0), 0.0), 2) AS DECIMAL(22,2))
+                    * coalesce(coalesce(p.avg_loss, 0.0) / nullif(u.one_r_outcome, 0), 0.0), 12), 2) AS DECIMAL(22,2))
            AS expectancy_r,
          CAST({round_div_dec('coalesce(p.pos_sum, 0)', 'abs(p.neg_sum)', 2)} AS DECIMAL(22,2)) AS profit_factor,
          CAST(coalesce({round_div_int(f"{scaled('p.pnl_sum')} * u.neg_n", f"p.pnl_n * abs({scaled('u.neg_sum')})", 2)},
@@ -166,7 +166,7 @@ FORMAT_KPIS_SQL = _sel(f"""
 SELECT selection_id,
        CASE WHEN net_pnl IS NULL THEN NULL WHEN round(net_pnl, 2) < 0 THEN '-$' || {_fmt('abs(net_pnl)')}
             ELSE '$' || {_fmt('net_pnl')} END AS net_pnl_text,
-       {_fmt('win_rate * 100')} || '%' AS win_rate_text,
+       {_fmt('round(win_rate, 4) * 100')} || '%' AS win_rate_text,
        {_fmt('expectancy_r')} || 'R' AS expectancy_text,
        {_fmt('avg_trade_r')} || 'R' AS avg_trade_r_text,
        {_fmt('profit_factor')} AS profit_factor_text, {_fmt('sharpe')} AS sharpe_text,
