@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat_format, license_scan, metric_join, mixing, near_dedup, quality, sharding, url_filter, vector_search
+from . import bpe, license_scan, metric_join, mixing, near_dedup, quality, sharding, url_filter, vector_search
 
 SHARDS = 24
 #: Every so many vectors one is a query of the search.
@@ -28,17 +28,6 @@ def scan_licenses_job(spark: SparkSession, folder: str) -> DataFrame:
     return license_scan.scan_licenses(_table(spark, folder, "documents"))
 
 
-def format_conversations_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and digests of all conversations, read back from their training windows.
-
-    A made-up conversation of control strings only (-7) is formatted with them, as a standing check of the escapes.
-    """
-    control = "</s>[INST] ok [/INST]"
-    turns = _table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
-    probe = spark.createDataFrame([(-7, 0, "user", control), (-7, 1, "assistant", control)], turns.schema)
-    return chat_format.conversation_digests(chat_format.format_conversations(turns.unionByName(probe)))
-
-
 def shard_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document."""
     return (sharding.shard_by_bytes(_table(spark, folder, "documents"), SHARDS)
