@@ -156,3 +156,26 @@ def test_mixture(spark):
     mixed = mixing.take_mixture(docs)
     assert mixed.columns == docs.columns and mixed.count() == plan["copies"].sum()
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_rare_shingles_lose_no_pair():
+    """Any two texts of enough overlap share a leading shingle with enough of both left."""
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 300, 120)
+    texts = []
+    for edits in rng.integers(0, 6, 60):
+        words = base[: rng.integers(95, 121)].copy()
+        words[rng.integers(0, len(words), edits)] = rng.integers(0, 300, edits)
+        texts.append(" ".join(map(str, words)))
+    texts = pa.array(texts + ["a " * 50, "a " * 55, "one two", None])
+    counts = rng.integers(0, 9, near_dedup.COUNTERS)
+    rows = list(zip(*(x.tolist() for x in near_dedup.rare_shingles(texts, counts, 0.8))))
+    found = set()
+    for a, bucket, size, rest, leads in rows:
+        for b, other, b_size, b_rest, _ in rows:
+            if leads and a != b and bucket == other and min(rest, b_rest) >= (size + b_size) * 0.8 / 1.8 - 1e-6:
+                found.add((min(a, b), max(a, b)))
+    i, j = np.triu_indices(len(texts), 1)
+    alike = near_dedup.weighted_jaccard(texts.take(pa.array(i)), texts.take(pa.array(j))).to_numpy() >= 0.8
+    wanted = set(zip(i[alike].tolist(), j[alike].tolist()))
+    assert 50 < len(wanted) and wanted <= found and len(found) < len(i)
