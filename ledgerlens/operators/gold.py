@@ -201,18 +201,23 @@ METRIC_COLUMNS = [
 ]
 
 
-def performance_metrics(silver: DataFrame, daily: DataFrame, keys: Sequence[str] = KEYS,
-                        annual_days: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
-    """The flagship metrics row per account.
+def account_figures(silver: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """The sums, counts, first trade and daily statistics behind the metrics, one row per account.
 
-    Two aggregations feed it: one pass over trades (totals, sign averages and
-    the earliest trade's balance together) and one pass over the daily rows
-    with their curve (P&L mean and deviation, worst drawdowns).  Both
-    results have one row per account and are joined on the key.
+    Trades are read once: their totals are taken per day, the days get their
+    curve, and the account's row merges both.  Trades without an account have
+    no row.
     """
-    trades = silver.groupBy(*keys).agg(*_trade_aggregates())
-    days = with_curve(daily, keys).groupBy(*keys).agg(*_day_aggregates())
-    j = trades.join(days, list(keys))
+    days = silver.dropna(subset=list(keys)).groupBy(*keys, "trade_date").agg(
+        *_trade_aggregates(), F.sum("net_pnl").cast(schemas.MONEY).alias("daily_pnl"),
+        F.max("balance").cast(schemas.BALANCE).alias("eod_balance"))
+    merged = [F.sum(c).alias(c) for c in ("total_trades", "_sum", "_n", "wins", "losses", "breakevens",
+                                          "_pos_sum", "_pos_n", "_neg_sum", "_neg_n")]
+    return with_curve(days, keys).groupBy(*keys).agg(*merged, F.min("_first").alias("_first"), *_day_aggregates())
+
+
+def metric_columns(annual_days: int = TRADING_DAYS_PER_YEAR) -> list[Column]:
+    """The metrics from the columns of `account_figures`."""
     total = F.col("total_trades").cast("double")
     avg_win = safe_div(F.col("_pos_sum").cast(schemas.MONEY), F.col("_pos_n").cast(DEC_COUNT)).cast("double")
     avg_loss = safe_div(F.col("_neg_sum").cast(schemas.MONEY), F.col("_neg_n").cast(DEC_COUNT)).cast("double")
@@ -226,8 +231,8 @@ def performance_metrics(silver: DataFrame, daily: DataFrame, keys: Sequence[str]
                          units(start) * whole("trading_days") * F.abs(units("max_drawdown_pct")), 4)
     gross_profit = F.coalesce(F.col("_pos_sum"), F.lit(0)).cast(schemas.MONEY)
     gross_loss = F.abs(F.coalesce(F.col("_neg_sum"), F.lit(0))).cast(schemas.MONEY)
-    return j.select(
-        *keys, "total_trades", net.alias("net_pnl"), "wins", "losses", "breakevens",
+    return [
+        F.col("total_trades"), net.alias("net_pnl"), F.col("wins"), F.col("losses"), F.col("breakevens"),
         gross_profit.alias("gross_profit"), gross_loss.alias("gross_loss"),
         pct(F.col("wins"), F.col("total_trades")).cast(schemas.PCT2).alias("win_rate_pct"),
         F.round(safe_div(gross_profit, gross_loss), 4).cast(schemas.MONEY).alias("profit_factor"),
@@ -238,4 +243,10 @@ def performance_metrics(silver: DataFrame, daily: DataFrame, keys: Sequence[str]
         F.round(safe_div(net, F.abs(F.col("max_drawdown_abs"))), 4).cast(schemas.MONEY).alias("recovery_factor"),
         F.col("max_drawdown_pct").cast(schemas.MONEY).alias("max_drawdown_pct"),
         F.col("max_drawdown_abs").cast(schemas.BALANCE).alias("max_drawdown_abs"),
-    )
+    ]
+
+
+def performance_metrics(silver: DataFrame, keys: Sequence[str] = KEYS,
+                        annual_days: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
+    """The flagship metrics row per account."""
+    return account_figures(silver, keys).select(*keys, *metric_columns(annual_days))

@@ -9,8 +9,8 @@ Instead of looping over files, each order id's *first home* is computed
 once: the stored ledger if it holds the order, else the earliest file in
 which a good row carries it.  A row is new exactly when its own file is not
 later than that first home.  This is one aggregation by order id and one
-join back, both partitioned by order id (null ids never enter the join, so
-they cannot pile up in one task).
+join back, both partitioned by order id (blank ids are spread by row number,
+so they cannot pile up in one task).
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions.numeric import fits
 from ..functions.timeparse import with_broker_times
-from ..session import materialize
 from ..sources.exports import accepted_files, landed_rows
 from .ordering import running_totals
 
@@ -121,10 +120,11 @@ def plan_load(files: DataFrame, rows: DataFrame, ledger: DataFrame) -> DataFrame
     homes = (ledger.where(F.col("order_id").isNotNull()).select("order_id", stored_key.alias("_home"))
              .unionByName(incoming.where(F.col("order_id").isNotNull()).select("order_id", good_key.alias("_home")))
              .groupBy("order_id").agg(F.min("_home").alias("_home")))
-    keyed = incoming.where(F.col("order_id").isNotNull()).join(homes, "order_id", "left")
-    keyed = keyed.withColumn("is_new", F.coalesce(F.col("_home") >= F.col("_load_key"), F.lit(True)))
-    blank = incoming.where(F.col("order_id").isNull()).withColumn("is_new", F.lit(True))
-    planned = keyed.drop("_home").unionByName(blank).drop("_load_key")
+    # A blank id joins by its row number to spread the rows; what it meets there has no say.
+    keyed = incoming.withColumn("_order", F.coalesce("order_id", F.col("row_num").cast("string")))
+    met = keyed.join(homes.withColumnRenamed("order_id", "_order"), "_order", "left")
+    is_new = F.col("order_id").isNull() | F.coalesce(F.col("_home") >= F.col("_load_key"), F.lit(True))
+    planned = met.withColumn("is_new", is_new).drop("_order", "_home", "_load_key")
     return planned.withColumn("appended", F.col("is_new") & F.col("reason").isNull())
 
 
@@ -164,12 +164,12 @@ def next_id() -> Column:
 def number_appended(plan: DataFrame, ledger: DataFrame) -> DataFrame:
     """The appended rows of a load plan with new ids continuing after the ledger's largest id.
 
-    The appended rows are written once under the session's checkpoint
-    folder: numbering reads them twice, for the block sizes and for the
-    rows themselves, and must not run the dedup plan twice.
+    The plan runs twice, first for the block sizes alone.  Only that small
+    block table is written, so a caller's choice of columns reaches the scan
+    and no copy of the rows is made.
     """
     start = ledger.agg(next_id().alias("_first_id"))
-    appended = materialize(plan.where("appended").crossJoin(F.broadcast(start)), "appended")
+    appended = plan.where("appended").crossJoin(F.broadcast(start))
     return assign_ids(appended, F.col("_first_id")).drop("_first_id")
 
 
@@ -179,6 +179,23 @@ def as_ledger_rows(numbered: DataFrame, loaded_at: Column | None = None) -> Data
     return _to_ledger_types(stamped).select(*schemas.LEDGER_NAMES)
 
 
+# Sorts after every stored id.
+AFTER_STORED_IDS = 2**63 - 1
+
+
+def ledger_by_position(plan: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger after a load, with each row's load position as `id`.
+
+    Positions sort exactly as the ids would, but need no numbering, which
+    makes this the ledger for summaries that use ids only to break ties.
+    """
+    stored = F.struct(F.col("id").alias("stored_id"), F.lit(None).cast("timestamp").alias("landed_at"),
+                      F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("int").alias("row_num"))
+    landed = F.struct(F.lit(AFTER_STORED_IDS).cast("bigint").alias("stored_id"), "landed_at", "source_file", "row_num")
+    appended = as_ledger_rows(plan.where("appended").withColumn("id", landed))
+    return ledger.select(*schemas.LEDGER_NAMES).withColumn("id", stored).unionByName(appended)
+
+
 def load_exports(files: DataFrame, rows: DataFrame, ledger: DataFrame, loaded_at: Column | None = None,
                  plan: DataFrame | None = None) -> DataFrame:
     """Rows a load appends, typed and keyed as ledger rows (the stored rows are not included)."""

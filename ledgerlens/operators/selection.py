@@ -16,7 +16,8 @@ its months x 9 class keys, and only cells of months a selection overlaps
 meet it.  The remaining exact checks (day bounds, direction, symbol) are
 filters on the joined rows, and a final aggregation per selection gives
 every measure in one pass.  Measures that need the account-wide 1R join a
-one-row-per-account table.
+one-row-per-account table.  The daily curve, the 1R and the selected trades
+all come from the cells, so trades are read once.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.numeric import round_double, round_ratio, safe_div, units, whole
-from .gold import exact_mean
+from .gold import exact_mean, with_curve
 
 DEFAULT_TITLE_PREFIX = "Trading Performance: "
 TITLE_DATE_FORMAT = "dd MMM yyyy"
@@ -43,9 +44,9 @@ def _member(values: str, field: str) -> Column:
     return _keeps(values) | F.coalesce(F.array_contains(F.col(values), F.col(field)), F.lit(False))
 
 
-def account_spans(daily: DataFrame) -> DataFrame:
-    """First and last traded day per account (one row per account)."""
-    return daily.groupBy("account_id").agg(F.min("trade_date").alias("_first_day"),
+def account_spans(days: DataFrame) -> DataFrame:
+    """First and last traded day per account (one row per account), from any rows with a `trade_date`."""
+    return days.groupBy("account_id").agg(F.min("trade_date").alias("_first_day"),
                                            F.max("trade_date").alias("_last_day"))
 
 
@@ -84,10 +85,27 @@ def trade_cells(silver: DataFrame) -> DataFrame:
         F.count("net_pnl").alias("pnl_n"),
         F.sum(F.when(F.col("net_pnl") > 0, F.col("net_pnl"))).alias("pos_sum"),
         F.sum(F.when(F.col("net_pnl") < 0, F.col("net_pnl"))).alias("neg_sum"),
+        F.count(F.when(F.col("net_pnl") < 0, F.col("net_pnl"))).alias("neg_n"),
+        F.max("balance").alias("top_balance"),
         F.min(first).alias("first"),
     ).withColumn("_month", F.trunc("trade_date", "month"))
 
 
+def curve_of_cells(cells: DataFrame) -> DataFrame:
+    """Each account's traded days with their P&L, end balance and running curve."""
+    return with_curve(cells.groupBy("account_id", "trade_date").agg(
+        F.sum("pnl_sum").cast(schemas.MONEY).alias("daily_pnl"),
+        F.max("top_balance").cast(schemas.BALANCE).alias("eod_balance")))
+
+
+def risk_unit_of_cells(cells: DataFrame) -> DataFrame:
+    """The sums of `global_risk_unit`, from cells."""
+    loss = F.col("trade_outcome") == "Loss"
+    return cells.groupBy("account_id").agg(
+        F.sum(F.when(loss, F.col("pnl_sum"))).alias("_loss_sum"), F.sum(F.when(loss, F.col("pnl_n"))).alias("_loss_n"),
+        F.sum("neg_sum").alias("_neg_sum"), F.sum("neg_n").alias("_neg_n"))
+
+
 def _in_selection() -> Column:
     return ((F.col("trade_date") >= F.col("_lo")) & (F.col("trade_date") <= F.col("_hi"))
             & _member("directions", "direction") & _member("symbols", "symbol"))
@@ -132,14 +150,9 @@ def _mean_in_r(total: str, count: str) -> Column:
     return round_ratio(units(total) * whole("_neg_n"), whole(count) * F.abs(units("_neg_sum")), 2)
 
 
-def unfiltered_avg_trade_r(totals: DataFrame, units: DataFrame) -> DataFrame:
-    """Average trade in R of each whole account: mean P&L over the 1R by sign, 2 places, 0 as fallback.
-
-    `totals` holds per account `_s` (P&L sum) and `_n` (non-null P&L count).
-    """
-    j = totals.join(units, "account_id", "left")
-    avg_r = _mean_in_r("_s", "_n")
-    return j.select("account_id", F.coalesce(avg_r, F.lit(0)).cast("decimal(22,2)").alias("avg_trade_r"))
+def unfiltered_avg_trade_r() -> Column:
+    """Average trade in R of a whole account (2 places, 0 as fallback), from the columns of `gold.account_figures`."""
+    return F.coalesce(_mean_in_r("_sum", "_n"), F.lit(0)).cast("decimal(22,2)")
 
 
 def risk_unit_report(units: DataFrame) -> DataFrame:
@@ -182,14 +195,15 @@ def _day_aggregates() -> list[Column]:
     ]
 
 
-def selection_inputs(selections: DataFrame, silver: DataFrame, curve: DataFrame) -> DataFrame:
+def selection_inputs(selections: DataFrame, cells: DataFrame) -> DataFrame:
     """Everything the measures need, one row per selection (selections without matches included)."""
+    curve = curve_of_cells(cells)
     spans = account_spans(curve)
     keys = selection_keys(selections, spans).select(
         "selection_id", "account_id", "_month", "trade_type", "trade_outcome", "_lo", "_hi", "directions", "symbols")
-    per_sel = _match(keys, trade_cells(silver)).groupBy("selection_id").agg(*_cell_aggregates())
+    per_sel = _match(keys, cells).groupBy("selection_id").agg(*_cell_aggregates())
     per_day = selected_days(selections, curve, spans).groupBy("selection_id").agg(*_day_aggregates())
-    units = global_risk_unit(silver)
+    units = risk_unit_of_cells(cells)
     base = selections.select("selection_id", "account_id")
     return (base.join(per_sel, "selection_id", "left").join(per_day, "selection_id", "left")
             .join(units, "account_id", "left"))
@@ -235,25 +249,24 @@ def title_column(prefix: str = DEFAULT_TITLE_PREFIX) -> Column:
     return F.concat(F.lit(prefix), first, F.lit(TITLE_SEPARATOR), last)
 
 
-def selection_measures(selections: DataFrame, silver: DataFrame, curve: DataFrame,
-                       title_prefix: str = DEFAULT_TITLE_PREFIX) -> DataFrame:
-    """One row per selection with its title and every measure."""
-    inputs = selection_inputs(selections, silver, curve)
+def selection_measures(selections: DataFrame, cells: DataFrame, title_prefix: str = DEFAULT_TITLE_PREFIX) -> DataFrame:
+    """One row per selection with its title and every measure; reads the cells several times."""
+    inputs = selection_inputs(selections, cells)
     return inputs.select("selection_id", "account_id", title_column(title_prefix).alias("title"),
                          *[c.alias(k) for k, c in measure_columns().items()])
 
 
-def selection_kpis_by_type(selections: DataFrame, silver: DataFrame, curve: DataFrame) -> DataFrame:
+def selection_kpis_by_type(selections: DataFrame, cells: DataFrame) -> DataFrame:
     """Core measures per (selection, trade type) with at least one selected trade of that type."""
-    spans = account_spans(curve)
+    spans = account_spans(cells)
     keys = selection_keys(selections, spans).select(
         "selection_id", "account_id", "_month", "trade_type", "trade_outcome", "_lo", "_hi", "directions", "symbols")
-    matched = _match(keys, trade_cells(silver))
+    matched = _match(keys, cells)
     per = matched.groupBy("selection_id", "account_id", "trade_type").agg(
         F.sum("n").alias("trades"), F.sum("pnl_sum").alias("pnl_sum"), F.sum("pnl_n").alias("pnl_n"),
         F.sum("pos_sum").alias("pos_sum"), F.sum("neg_sum").alias("neg_sum"),
         F.sum(F.when(F.col("trade_outcome") == "Win", F.col("n"))).alias("wins"))
-    units = global_risk_unit(silver).select("account_id", "_neg_sum", "_neg_n")
+    units = risk_unit_of_cells(cells).select("account_id", "_neg_sum", "_neg_n")
     j = per.join(units, "account_id", "left")
     avg_r = _mean_in_r("pnl_sum", "pnl_n")
     return j.select(

@@ -9,11 +9,10 @@ those tables, so its work grows with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import checks, gold, ingest, kpi, report, selection, silver
 from ..sources import exports
-from .tables import Landing, with_selections
+from .tables import Landing
 
 
 def _landing(spark: SparkSession, root: str) -> Landing:
@@ -109,15 +108,15 @@ def equity_curve_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def equity_curve_last_balance_job(spark: SparkSession, root: str) -> DataFrame:
-    return gold.equity_curve(gold.daily_pnl(_landing(spark, root).silver(), eod="last"))
+    return gold.equity_curve(gold.daily_pnl(_landing(spark, root).trades(), eod="last"))
 
 
 def trade_type_pnl_job(spark: SparkSession, root: str) -> DataFrame:
-    return gold.trade_type_pnl(_landing(spark, root).silver())
+    return gold.trade_type_pnl(_landing(spark, root).trades())
 
 
 def trade_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return gold.trade_totals(_landing(spark, root).silver())
+    return gold.trade_totals(_landing(spark, root).trades())
 
 
 def daily_stats_job(spark: SparkSession, root: str) -> DataFrame:
@@ -137,8 +136,7 @@ def starting_balance_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def performance_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    t = _landing(spark, root)
-    return gold.performance_metrics(t.silver(), t.daily())
+    return gold.performance_metrics(_landing(spark, root).trades())
 
 
 # --- report side ----------------------------------------------------------------
@@ -162,11 +160,11 @@ def trades_with_daily_job(spark: SparkSession, root: str) -> DataFrame:
 
 def trades_with_type_totals_job(spark: SparkSession, root: str) -> DataFrame:
     t = _landing(spark, root)
-    return report.trades_with_type_totals(t.silver(), gold.trade_type_pnl(t.silver()))
+    return report.trades_with_type_totals(t.silver(), gold.trade_type_pnl(t.trades()))
 
 
 def monthly_pnl_job(spark: SparkSession, root: str) -> DataFrame:
-    return report.monthly_pnl(_landing(spark, root).silver())
+    return report.monthly_pnl(_landing(spark, root).trades())
 
 
 def pnl_by_weekday_job(spark: SparkSession, root: str) -> DataFrame:
@@ -174,21 +172,21 @@ def pnl_by_weekday_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def direction_pnl_job(spark: SparkSession, root: str) -> DataFrame:
-    return report.direction_pnl(_landing(spark, root).silver())
+    return report.direction_pnl(_landing(spark, root).trades())
 
 
 def symbol_pnl_job(spark: SparkSession, root: str) -> DataFrame:
-    return report.symbol_pnl(_landing(spark, root).silver())
+    return report.symbol_pnl(_landing(spark, root).trades())
 
 
 def account_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return report.account_summary(_landing(spark, root).silver())
+    return report.account_summary(_landing(spark, root).trades())
 
 
 # --- selections and measures -------------------------------------------------------
 
 def _measures(spark: SparkSession, root: str) -> DataFrame:
-    return with_selections(_landing(spark, root))
+    return _landing(spark, root).measures()
 
 
 def selected_trades_job(spark: SparkSession, root: str) -> DataFrame:
@@ -197,7 +195,7 @@ def selected_trades_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def global_risk_unit_job(spark: SparkSession, root: str) -> DataFrame:
-    return selection.risk_unit_report(selection.global_risk_unit(_landing(spark, root).silver()))
+    return selection.risk_unit_report(selection.global_risk_unit(_landing(spark, root).trades()))
 
 
 def selected_starting_balance_job(spark: SparkSession, root: str) -> DataFrame:
@@ -242,7 +240,7 @@ def report_title_job(spark: SparkSession, root: str) -> DataFrame:
 
 def selection_kpis_by_type_job(spark: SparkSession, root: str) -> DataFrame:
     t = _landing(spark, root)
-    return selection.selection_kpis_by_type(t.selections, t.silver(), t.daily())
+    return selection.selection_kpis_by_type(t.selections, t.cells())
 
 
 def band_net_pnl_job(spark: SparkSession, root: str) -> DataFrame:
@@ -271,12 +269,9 @@ def band_weekday_pnl_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grade_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    t = _landing(spark, root)
-    metrics = gold.performance_metrics(t.silver(), t.daily())
-    units = selection.global_risk_unit(t.silver())
-    totals = t.silver().groupBy("account_id").agg(F.sum("net_pnl").alias("_s"), F.count("net_pnl").alias("_n"))
-    avg_r = selection.unfiltered_avg_trade_r(totals, units)
-    return kpi.grade_metrics(metrics.join(avg_r, "account_id", "left"))
+    figures = gold.account_figures(_landing(spark, root).trades())
+    return kpi.grade_metrics(figures.select("account_id", *gold.metric_columns(),
+                                            selection.unfiltered_avg_trade_r().alias("avg_trade_r")))
 
 
 def report_refresh_job(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ def refresh_layers(store: LayerStore) -> str:
     daily = store.spark.read.parquet(f"{base}/daily_pnl")
     gold.equity_curve(daily).write.mode("overwrite").parquet(f"{base}/equity_curve")
     gold.trade_type_pnl(stored).write.mode("overwrite").parquet(f"{base}/trade_type_pnl")
-    gold.performance_metrics(stored, daily).write.mode("overwrite").parquet(f"{base}/performance_metrics")
+    gold.performance_metrics(stored).write.mode("overwrite").parquet(f"{base}/performance_metrics")
     touch(store.spark, f"{base}/{MARKER}")
     return run_id
 

@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ..operators import gold, ingest, silver
+from ..operators import gold, ingest, selection, silver
+from ..session import materialize
 from ..sources import exports
 
 
@@ -56,17 +57,23 @@ class Landing:
         return self._memo("ledger", lambda: self.stored.unionByName(self.appended()))
 
     def silver(self) -> DataFrame:
+        """Every trade with its id."""
         return self._memo("silver", lambda: silver.silver_trades(self.ledger()))
 
+    def trades(self) -> DataFrame:
+        """Every trade for summaries: not numbered, its load position stands for the id."""
+        return self._memo("trades", lambda: silver.silver_trades(ingest.ledger_by_position(self.plan(), self.stored)))
+
     def daily(self) -> DataFrame:
-        return self._memo("daily", lambda: gold.daily_pnl(self.silver()))
+        return self._memo("daily", lambda: gold.daily_pnl(self.trades()))
 
     def equity(self) -> DataFrame:
         return self._memo("equity", lambda: gold.equity_curve(self.daily()))
 
+    def cells(self) -> DataFrame:
+        """Trades summed per day and class, written once because the measures read them several times."""
+        return self._memo("cells", lambda: materialize(selection.trade_cells(self.trades()), "cells"))
 
-def with_selections(t: Landing):
-    """Measures of every saved selection of the landing root, memoised on the landing."""
-    from ..operators import gold as g
-    from ..operators import selection as sel
-    return t._memo("measures", lambda: sel.selection_measures(t.selections, t.silver(), g.with_curve(t.daily())))
+    def measures(self) -> DataFrame:
+        """Title and measures of every saved selection."""
+        return self._memo("measures", lambda: selection.selection_measures(self.selections, self.cells()))

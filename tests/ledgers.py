@@ -11,7 +11,7 @@ LOADED = dt.datetime(2026, 4, 2, 12, 0, 0)
 
 
 def ledger_row(id_, open_raw, close_raw, net, balance, order_id=None, account_id=1, direction="Buy",
-               symbol="US100.cash", entry="24669.83", close_price="24667.25"):
+               symbol="XAGUSD", entry="31.40", close_price="31.15"):
     values = {n: None for n in schemas.LEDGER_NAMES}
     values.update(
         id=id_, order_id=order_id or f"OID{id_}", symbol=symbol, opening_direction=direction,
@@ -24,7 +24,7 @@ def ledger_row(id_, open_raw, close_raw, net, balance, order_id=None, account_id
 
 # Eight trades hitting the classification and curve boundaries (invented values).
 GOLDEN = [
-    ledger_row(1, "12/03/2026 15:00:51", "13/03/2026 13:45:10", "-0.24", "9999.76"),
+    ledger_row(1, "12/03/2026 14:21:09", "13/03/2026 12:36:27", "-0.24", "9999.76"),
     ledger_row(2, "13/03/2026 14:00:00.000", "13/03/2026 15:00:00.000", "-49.76", "9950.00"),
     ledger_row(3, "15/03/2026 22:00:00.000", "15/03/2026 23:00:00.001", "50.00", "10000.00"),
     ledger_row(4, "16/03/2026 09:00:00.5", "16/03/2026 09:30:00", "120.00", "10120.00"),
@@ -39,7 +39,7 @@ def golden_ledger(spark):
     return spark.createDataFrame(GOLDEN, schemas.LEDGER_SCHEMA)
 
 
-def export_row(source_file, row_num, order_id, open_raw="12/03/2026 15:00:51", close_raw="12/03/2026 15:30:00",
+def export_row(source_file, row_num, order_id, open_raw="12/03/2026 14:21:09", close_raw="12/03/2026 15:30:00",
                net=1.0, balance=1000.0, account_id=1, closing_volume=1.0):
     values = {f.name: None for f in schemas.EXPORT_ROW_SCHEMA.fields}
     values.update(order_id=order_id, symbol="EURUSD", opening_direction="Buy", closing_direction="Sell",

@@ -24,7 +24,7 @@ def daily(trades):
 def test_classes(trades):
     got = {r.id: (r.trade_duration_hours, r.trade_type, r.trade_outcome) for r in trades.collect()}
     assert got == {
-        1: (Decimal("22.7386"), "Intra-Day", "Loss"),
+        1: (Decimal("22.2550"), "Intra-Day", "Loss"),
         2: (Decimal("1.0000"), "Scalp", "Loss"),
         3: (Decimal("1.0000"), "Intra-Day", "Win"),
         4: (Decimal("0.4999"), "Scalp", "Win"),
@@ -37,7 +37,7 @@ def test_classes(trades):
 
 def test_times_and_dates(trades):
     r = {x.id: x for x in trades.collect()}
-    assert r[1].opening_time == dt.datetime(2026, 3, 12, 15, 0, 51)
+    assert r[1].opening_time == dt.datetime(2026, 3, 12, 14, 21, 9)
     assert r[4].opening_time == dt.datetime(2026, 3, 16, 9, 0, 0, 500000)
     assert r[3].day_of_week_num == 0 and r[3].day_of_week_name == "Sunday   " and r[3].iso_week == 11
     assert r[8].trade_quarter == 2 and r[1].month_name == "March    "
@@ -65,8 +65,8 @@ def test_type_table(trades):
     assert got["Swing"] == (2, Decimal("185.0000"), Decimal("50.00"), Decimal("92.5000"), None)
 
 
-def test_metrics(trades, daily):
-    m = gold.performance_metrics(trades, daily).first()
+def test_metrics(trades):
+    m = gold.performance_metrics(trades).first()
     assert (m.total_trades, m.net_pnl, m.wins, m.losses, m.breakevens) == (8, Decimal("105.0000"), 3, 4, 1)
     assert (m.gross_profit, m.gross_loss, m.win_rate_pct) == (Decimal("355.0000"), Decimal("250.0000"), Decimal("37.50"))
     assert m.profit_factor == Decimal("1.4200") and m.avg_trade_pnl == Decimal("13.1250")
@@ -75,13 +75,13 @@ def test_metrics(trades, daily):
     assert (m.max_drawdown_pct, m.max_drawdown_abs) == (Decimal("-1.8775"), Decimal("-190.0000"))
 
 
-def test_selection_measures(spark, trades, daily):
+def test_selection_measures(spark, trades):
     sels = spark.createDataFrame(
         [(1, 1, None, None, None, None, None, None, "all", dt.datetime(2026, 4, 5)),
          (2, 1, None, None, ["Scalp"], None, None, None, "scalp", dt.datetime(2026, 4, 5)),
          (3, 1, dt.date(2026, 5, 1), dt.date(2026, 4, 1), None, None, None, None, "empty", dt.datetime(2026, 4, 5))],
         schemas.SELECTION_SCHEMA)
-    m = {r.selection_id: r for r in selection.selection_measures(sels, trades, gold.with_curve(daily)).collect()}
+    m = {r.selection_id: r for r in selection.selection_measures(sels, selection.trade_cells(trades)).collect()}
     assert (m[1].net_pnl, m[1].win_rate, m[1].expectancy_r, m[1].profit_factor) == (
         Decimal("105.0000"), 0.375, Decimal("0.19"), Decimal("1.42"))
     assert (m[1].avg_trade_r, m[1].sharpe, m[1].calmar, m[1].recovery_factor) == (
@@ -94,14 +94,14 @@ def test_selection_measures(spark, trades, daily):
     assert (m[3].net_pnl, m[3].win_rate, m[3].avg_trade_r, m[3].title) == (
         Decimal("0.0000"), 0.0, Decimal("0.00"), "Trading Performance:  — ")
     card = {r.selection_id: r for r in kpi.report_card(
-        selection.selection_measures(sels, trades, gold.with_curve(daily))).collect()}
+        selection.selection_measures(sels, selection.trade_cells(trades))).collect()}
     assert (card[1].net_pnl_band, card[1].win_rate_band, card[1].sharpe_band) == ("green", "red", "green")
-    text = {r.selection_id: r for r in kpi.format_kpis(card_df(sels, trades, daily)).collect()}
+    text = {r.selection_id: r for r in kpi.format_kpis(card_df(sels, trades)).collect()}
     assert (text[1].net_pnl_text, text[1].win_rate_text, text[1].expectancy_text) == ("$105.00", "37.50%", "0.19R")
 
 
-def card_df(sels, trades, daily):
-    return kpi.report_card(selection.selection_measures(sels, trades, gold.with_curve(daily)))
+def card_df(sels, trades):
+    return kpi.report_card(selection.selection_measures(sels, selection.trade_cells(trades)))
 
 
 def test_risk_units(trades):

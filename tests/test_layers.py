@@ -3,8 +3,7 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
+from ledgerlens.operators import ingest
 from ledgerlens.plans import pipeline
 from ledgerlens.sources import exports
 from ledgerlens.sources.layers import LayerStore
@@ -24,9 +23,10 @@ def test_publish_and_rerun(spark, data_dir):
     assert store.latest_run() == published
 
     second = pipeline.etl_run(spark, root, store).first()
-    blank = exports.read_exports(exports.read_export_files(spark, root), exports.read_export_rows(spark, root))
-    blank_good = blank.where(F.col("order_id").isNull()).count()
-    assert second.appended_rows <= blank_good
+    # Only good rows without an order id, which nothing can match, load again.
+    landed = exports.read_exports(exports.read_export_files(spark, root), exports.read_export_rows(spark, root))
+    blank = ingest.with_row_check(landed).where("order_id is null and reason is null").count()
+    assert second.appended_rows == blank
     assert second.bronze_rows == first.bronze_rows + second.appended_rows
     assert store.latest_run() != published
     if second.appended_rows == 0:

@@ -1,10 +1,13 @@
-"""Plan shape: built-in expressions only, and no trade-level data funnelled into one partition."""
+"""Plan shape: built-in expressions only, few and narrow scans, and no trade-level data funnelled into one partition."""
 
 import os
 
 import pytest
 
+from ledgerlens import session
+from ledgerlens.operators import selection
 from ledgerlens.plans import jobs
+from ledgerlens.plans.tables import Landing
 
 
 def _plan(df) -> str:
@@ -24,6 +27,36 @@ def test_no_python_and_no_single_partition(spark, data_dir, name):
             assert "HashAggregate(keys=[]" in child or "_ll_part" in child, child
 
 
-def test_filters_reach_the_scan(spark, data_dir):
-    plan = _plan(jobs.reject_bad_files_job(spark, os.path.join(data_dir, "sf0.001")))
-    assert "PushedFilters" in plan
+SUMMARIES = ["daily_pnl", "equity_curve", "trade_type_pnl", "trade_totals", "performance_metrics", "monthly_pnl",
+             "direction_pnl", "symbol_pnl", "account_summary", "grade_metrics", "global_risk_unit"]
+
+
+@pytest.mark.parametrize("name", SUMMARIES)
+def test_summaries_write_nothing_and_read_few_columns(spark, data_dir, monkeypatch, name):
+    def no_write(*_):
+        raise AssertionError("a summary wrote a table")
+    monkeypatch.setattr(session, "scratch_dir", no_write)
+    df = getattr(jobs, f"{name}_job")(spark, os.path.join(data_dir, "sf0.001"))
+    # Export rows are read for the first home of each order and for the rows themselves.
+    scans = [c for c in _column_sets(df) if "row_num" in c or "closing_volume_usd" in c]
+    assert len(scans) == 2
+    assert all("comment" not in c and "label" not in c for c in _column_sets(df))
+
+
+def _column_sets(df) -> list[set[str]]:
+    """The columns that each file scan of the physical plan reads."""
+    plan = df._jdf.queryExecution().executedPlan()
+    leaves = plan.inputPlan().collectLeaves() if hasattr(plan, "inputPlan") else plan.collectLeaves()
+    return [set(leaves.apply(i).schema().fieldNames()) for i in range(leaves.size())]
+
+
+def test_measures_read_trades_once(spark, data_dir):
+    t = Landing(spark, os.path.join(data_dir, "sf0.001"))
+    cells = selection.trade_cells(t.trades())
+    assert len([c for c in _column_sets(cells) if "closing_volume_usd" in c]) == 2
+    assert not any("closing_volume_usd" in c for c in _column_sets(t.measures()))
+
+
+def test_rejected_files_count_rows_by_one_column(spark, data_dir):
+    scans = _column_sets(jobs.reject_bad_files_job(spark, os.path.join(data_dir, "sf0.001")))
+    assert {"source_file"} in scans and not any("order_id" in c for c in scans)

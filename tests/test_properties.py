@@ -41,7 +41,7 @@ def _ledger(spark, trades):
 def test_ledger_laws(spark, trades):
     trades_df = silver.silver_trades(_ledger(spark, trades))
     daily = gold.daily_pnl(trades_df)
-    metrics = {r.account_id: r for r in gold.performance_metrics(trades_df, daily).collect()}
+    metrics = {r.account_id: r for r in gold.performance_metrics(trades_df).collect()}
     types = gold.trade_type_pnl(trades_df).groupBy("account_id").agg(F.sum("total_pnl").alias("p"),
                                                                    F.sum("total_trades").alias("n")).collect()
     days = daily.groupBy("account_id").agg(F.sum("daily_pnl").alias("p"), F.sum("total_trades").alias("n"),
