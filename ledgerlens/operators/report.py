@@ -2,8 +2,7 @@
 
 The enrichment is a row-wise projection over silver (no join), so
 recomputed classes and the stored ones can be compared in the same pass.
-The calendar is generated from its two bounds; its size is known on the
-driver before any job runs, which is what makes broadcasting it safe.
+The calendar is generated from its two bounds.
 """
 
 from __future__ import annotations
@@ -23,8 +22,6 @@ from .gold import KEYS, exact_mean, pct
 
 # First day of the report calendar unless another start is given.
 CALENDAR_START = dt.date(2026, 1, 1)
-# Largest calendar that is broadcast to the executors (about 270 years of days).
-MAX_BROADCAST_DAYS = 100_000
 
 
 def default_calendar_end(today: dt.date | None = None) -> dt.date:
@@ -59,13 +56,6 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
     )
 
 
-def _calendar_for_join(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    cal_df = dim_date(spark, start, end)
-    if (end - start).days + 1 <= MAX_BROADCAST_DAYS:
-        return F.broadcast(cal_df)
-    return cal_df
-
-
 # Report-side types: whole numbers as 64-bit integers, money, prices and hours as doubles.
 REPORT_TYPES = {
     "trade_date": "date", "opening_time": "timestamp", "closing_time": "timestamp",
@@ -124,8 +114,7 @@ def class_mismatches(silver: DataFrame) -> DataFrame:
 
 def trades_with_calendar(silver: DataFrame, start: dt.date = CALENDAR_START, end: dt.date | None = None) -> DataFrame:
     """Every trade with the calendar attributes of its date; trades outside the calendar keep nulls."""
-    end = end or default_calendar_end()
-    cal_df = _calendar_for_join(silver.sparkSession, start, end)
+    cal_df = dim_date(silver.sparkSession, start, end)
     joined = silver.select("id", "account_id", "trade_date").join(
         cal_df, F.col("trade_date") == cal_df["Date"], "left")
     return joined.select("id", "account_id", "trade_date", "Year", "Month_Short", "Quarter", "Day_Name",
