@@ -196,11 +196,9 @@ def ledger_by_position(plan: DataFrame, ledger: DataFrame) -> DataFrame:
     return ledger.select(*schemas.LEDGER_NAMES).withColumn("id", stored).unionByName(appended)
 
 
-def load_exports(files: DataFrame, rows: DataFrame, ledger: DataFrame, loaded_at: Column | None = None,
-                 plan: DataFrame | None = None) -> DataFrame:
+def load_exports(files: DataFrame, rows: DataFrame, ledger: DataFrame, loaded_at: Column | None = None) -> DataFrame:
     """Rows a load appends, typed and keyed as ledger rows (the stored rows are not included)."""
-    planned = plan if plan is not None else plan_load(files, rows, ledger)
-    return as_ledger_rows(number_appended(planned, ledger), loaded_at)
+    return as_ledger_rows(number_appended(plan_load(files, rows, ledger), ledger), loaded_at)
 
 
 def ledger_after_load(files: DataFrame, rows: DataFrame, ledger: DataFrame,

@@ -48,19 +48,15 @@ def load_batch(store: LayerStore, files: DataFrame, rows: DataFrame, batch: str,
                loaded_at: Column | None = None) -> dict[str, int]:
     """Load landed rows against the stored ledger as one batch; returns one-row report figures.
 
-    The appended rows are materialised (written as the batch partition)
-    before anything reads the ledger again, so the report cannot see its own
-    appends.  The plan reads the ledger without this batch's partition, so a
+    The appended rows are written as the batch partition and counted there,
+    so the load is not planned again for its report.  The plan reads the ledger without this batch's partition, so a
     replayed batch computes the same rows and ids and replaces its partition.
     Nothing is written when no row is appended.
     """
     ledger = store.bronze(without_batch=batch)
-    plan = ingest.plan_load(files, rows, ledger)
-    figures = plan.agg(F.count_if("appended").alias("appended"),
-                       F.count_if(F.col("reason").isNotNull()).alias("quarantined")).first()
-    if figures["appended"]:
-        store.write_batch(ingest.load_exports(files, rows, ledger, loaded_at, plan=plan), batch)
-    return {"appended_rows": int(figures["appended"]), "quarantined_export_rows": int(figures["quarantined"])}
+    store.write_batch(ingest.load_exports(files, rows, ledger, loaded_at), batch)
+    quarantined = ingest.with_row_check(exports.landed_rows(files, rows)).where(F.col("reason").isNotNull()).count()
+    return {"appended_rows": store.batch_size(batch), "quarantined_export_rows": quarantined}
 
 
 def etl_run(spark: SparkSession, landing_root: str, store: LayerStore, loaded_at: Column | None = None) -> DataFrame:

@@ -86,6 +86,11 @@ class LayerStore:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_batch").parquet(self.bronze_path))
 
+    def batch_size(self, batch: str) -> int:
+        """The number of ledger rows that a load stored, 0 for an unknown one."""
+        stored = self.spark.read.schema("id bigint, load_batch string").parquet(self.bronze_path)
+        return stored.where(F.col("load_batch") == batch).count()
+
     def batches(self) -> list[str]:
         return [d.split("=", 1)[1] for d in _list_dirs(self.spark, self.bronze_path) if d.startswith("load_batch=")]
 

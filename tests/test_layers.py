@@ -3,10 +3,14 @@
 import os
 import tempfile
 
-from ledgerlens.operators import ingest
+from pyspark.sql import functions as F
+
+from ledgerlens import schemas
+from ledgerlens.operators import ingest, silver
 from ledgerlens.plans import pipeline
 from ledgerlens.sources import exports
-from ledgerlens.sources.layers import LayerStore
+from ledgerlens.sources.layers import LayerStore, write_clustered
+from tests.ledgers import ledger_row
 
 
 def test_publish_and_rerun(spark, data_dir):
@@ -40,3 +44,20 @@ def test_clustered_layout(spark, data_dir):
     path = f"{store.run_path(run)}/silver_trades"
     years = [d for d in os.listdir(path) if d.startswith("trade_year=")]
     assert years and all(any(m.startswith("trade_month=") for m in os.listdir(os.path.join(path, y))) for y in years)
+
+
+def test_hot_day_is_split_over_files(spark):
+    rows = [ledger_row(i, "10/03/2026 10:00:00", "10/03/2026 11:00:00", "1.00", "1000.00") for i in range(400)]
+    rows.append(ledger_row(400, "11/03/2026 10:00:00", "11/03/2026 11:00:00", "1.00", "1000.00"))
+    trades = silver.silver_trades(spark.createDataFrame(rows, schemas.LEDGER_SCHEMA))
+    path = os.path.join(tempfile.mkdtemp(prefix="layers-", dir="/tmp"), "silver")
+    # Spark would merge so few rows into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_clustered(trades, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = spark.read.parquet(path)
+    hot = stored.where("trade_date = date'2026-03-10'").select(F.input_file_name()).distinct().count()
+    assert hot > 1
+    assert sorted(r.id for r in stored.select("id").collect()) == list(range(401))
