@@ -2,13 +2,16 @@
 
 A policy rule names a host, with its subdomains, and the beginning of a path.  The
 verdicts it gives are labels: FP-growth mines the combinations of URL words that
-go with a blocked URL.  Rules are pruned by support and confidence, and by simpler
+go with a blocked URL.  Words that only say where a policy rule holds are left out,
+or the mined rules would stretch it to places that it leaves open.  Rules are pruned
+by support, confidence and the number of hosts they are seen on, and by simpler
 rules that say as much.  Each is indexed by its rarest word, so a URL is held
 against the few rules that one of its own words leads to.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 from pyspark.ml.fpm import FPGrowth
@@ -44,8 +47,27 @@ def url_words(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda w: ~w.rlike("^[0-9]*$")))
 
 
-def mine_block_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> list[tuple[str, list[str]]]:
-    """Mine word combinations that go with blocked URLs from `labelled` (words, verdict).
+def scope_words(rules: list[tuple[str, str, str]]) -> list[str]:
+    """The words of the `rules` that are no sign of a bad URL: those of hosts, and of paths that some rule allows."""
+    named = "/".join(f"{host}/{path if verdict == 'allow' else ''}" for host, path, verdict in rules)
+    return sorted(set(re.findall(r"[^\W_]+", named.lower())))
+
+
+def fitting_rules(words: Column, rules: list[tuple[str, list[str]]]) -> Column:
+    """Those of the mined `rules` (rarest word, all words) whose words are all among `words`."""
+    index = defaultdict(list)
+    for word, combined in rules:
+        index[word].append(combined)
+    if not index:
+        return F.array().cast("array<array<string>>")
+    lists = [x for word, found in sorted(index.items()) for x in (
+        F.lit(word), F.array(*[F.array(*map(F.lit, combined)) for combined in found]))]
+    by_word = F.flatten(F.filter(F.transform(words, lambda w: F.create_map(*lists)[w]), lambda r: r.isNotNull()))
+    return F.filter(by_word, lambda rule: F.size(F.array_except(rule, words)) == 0)
+
+
+def mine_block_rules(labelled: DataFrame, min_support: float, min_confidence: float, min_hosts: int) -> list[tuple[str, list[str]]]:
+    """Mine word combinations that go with blocked URLs of at least `min_hosts` hosts from `labelled` (host, words, verdict).
 
     Returns each rule's rarest word and all its words.  The number of rules depends on the support and the
     words in a URL, not on the number of URLs.
@@ -59,11 +81,16 @@ def mine_block_rules(labelled: DataFrame, min_support: float, min_confidence: fl
     for words in sorted((frozenset(r["antecedent"]) for r in mined), key=lambda w: (len(w), sorted(w))):
         if not any(simpler <= words for simpler in kept):
             kept.append(words)
-    return [(min(words, key=lambda w: (freq[w], w)), sorted(words)) for words in kept]
+    rules = [(min(words, key=lambda w: (freq[w], w)), sorted(words)) for words in kept]
+    # A rule fits no more hosts than a simpler one, so none is lost by leaving out the longer ones first.
+    seen = (labelled.where("verdict = 'block'").select("host", F.explode(fitting_rules(F.col("words"), rules)).alias("rule"))
+            .distinct().groupBy("rule").count().where(F.col("count") >= min_hosts).collect())
+    spread = {tuple(r["rule"]) for r in seen}
+    return [rule for rule in rules if tuple(rule[1]) in spread]
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str = "page_id", url_col: str = "url",
-                min_support: float = 0.002, min_confidence: float = 0.95) -> DataFrame:
+                min_support: float = 0.002, min_confidence: float = 0.95, min_hosts: int = 3) -> DataFrame:
     """Give every URL a verdict, by the policy `rules` (host, path, verdict) first and mined rules otherwise.
 
     Returns the id, host, path, rule (the policy rule that fits, or null), verdict
@@ -78,17 +105,9 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
     judged = (pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
               .withColumn("policy", policy_rule(F.col("host"), F.col("path"), rules))
               .withColumn("words", url_words(F.col("host"), F.col("path"))))
-    labelled = judged.where(F.col("policy").isNotNull()).select("words", "policy.verdict")
-    index = defaultdict(list)
-    for word, words in mine_block_rules(labelled, min_support, min_confidence):
-        index[word].append(words)
-
-    by_word = F.lit(None).cast("array<array<string>>")
-    if index:
-        lists = [x for word, found in sorted(index.items()) for x in (
-            F.lit(word), F.array(*[F.array(*map(F.lit, words)) for words in found]))]
-        by_word = F.flatten(F.filter(F.transform("words", lambda w: F.create_map(*lists)[w]), lambda r: r.isNotNull()))
-    matched = F.get(F.filter(by_word, lambda rule: F.size(F.array_except(rule, F.col("words"))) == 0), F.lit(0))
+    labelled = judged.where(F.col("policy").isNotNull()).select(
+        "host", F.array_except("words", F.array(*map(F.lit, scope_words(rules))).cast("array<string>")).alias("words"), "policy.verdict")
+    matched = F.get(fitting_rules(F.col("words"), mine_block_rules(labelled, min_support, min_confidence, min_hosts)), F.lit(0))
     return (judged.withColumn("matched", F.when(F.col("policy").isNull(), matched))
             .select(F.col("id").alias(id_col), "host", "path", "policy.rule", F.coalesce(
                 "policy.verdict", F.when(F.col("matched").isNotNull(), "block").otherwise("allow")).alias("verdict"), "matched"))

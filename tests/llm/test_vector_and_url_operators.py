@@ -75,3 +75,14 @@ def test_url_parts_and_rules(spark):
     # The policy blocks every /ads/ that it knows, so the word is mined and blocks elsewhere too.
     assert [g[3] for g in got[-2:]] == ["block", "allow"]
     assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
+
+
+def test_mined_rules_do_not_stretch_the_policy(spark):
+    rules = [("com", "/", "allow"), ("shop.com", "/en/", "block"), ("www.shop.com", "/en/", "allow"), ("net", "/fr/", "block")]
+    urls = [f"http://s{i}.{end}" for i in range(20) for end in ("shop.com/en/1", "com/fr/1", "net/fr/1")]
+    urls += [f"http://s{i}.shop.com/en/casino/1" for i in range(5)] + [f"http://lone.shop.com/en/{i}" for i in range(20)]
+    left_open = {"http://a.net/en/1": "allow", "http://a.org/en/1": "allow", "http://a.org/fr/1": "allow", "http://shop.org/de/1": "allow",
+                 "http://lone.org/de/1": "allow", "http://a.org/de/casino/1": "block"}
+    pages = spark.createDataFrame(list(enumerate([*left_open, *urls])), "page_id long, url string")
+    got = url_filter.filter_urls(pages, rules).orderBy("page_id").limit(len(left_open)).collect()
+    assert dict(zip(left_open, (r.verdict for r in got))) == left_open
