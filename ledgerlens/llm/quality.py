@@ -3,8 +3,8 @@
 A linear model on a few surface measures of a text is fitted by positive-unlabelled
 learning: trusted good texts show what good looks like, and any text of the corpus
 stands for the mixture of good and bad.  The share of good texts, estimated from the
-labels, turns the two into an unbiased risk; its part for bad texts is kept from
-falling below zero, so the model cannot win by fitting the sample.
+texts themselves, turns the two into an unbiased risk; its part for bad texts is kept
+from falling below zero, so the model cannot win by fitting the sample.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from .words import text_bytes, word_hashes
 #: Texts of each kind, positive and unlabelled, that a model is fitted on at most.
 FIT_ROWS = 8000
 ACCEPT = 0.3
-#: Of the expected bad texts, how many may lie below the boundary at least and at most.
-BOUNDARY_RANGE = (0.9, 1.05)
+#: The share of good texts that the first model assumes; a low one ranks texts well whatever the true share is.
+FIRST_SHARE = 0.2
 _UPPER, _MARK, _DIGIT, _SPACE = 1, 2, 4, 8
 _KIND = np.zeros(256, np.uint8)
 _KIND[65:91] = _UPPER
@@ -78,13 +78,18 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return w, centre, scale
 
 
-def _boundary(values: np.ndarray, bad: float) -> float:
-    """The middle of the widest gap near the place where the share of bad texts puts their end."""
-    values = np.sort(values)
-    low, high = (min(int(share * bad * len(values)), len(values) - 1) for share in BOUNDARY_RANGE)
-    near = values[max(low - 1, 0):high + 2]
-    widest = np.diff(near).argmax() if len(near) > 1 else 0
-    return near[widest:widest + 2].mean()
+def good_share(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled, from the scores of both.
+
+    Above a score that bad texts don't reach, the unlabelled texts are as many as the positives times that share.
+    Of all scores that half of the positives reach, the one with the lowest ratio counts, with room for chance.
+    """
+    positive, unlabelled = np.sort(positive), np.sort(unlabelled)
+    cuts = positive[:len(positive) // 2 + 1]
+    p, u = (1 - np.searchsorted(x, cuts) / len(x) for x in (positive, unlabelled))
+    chance = sum(np.sqrt(np.log(40) / 2 / len(x)) for x in (positive, unlabelled))
+    best = np.argmin((u + chance) / p)
+    return float(min(u[best] / p[best], 1))
 
 
 def held_out(id_column: Column, folds: int = 5) -> Column:
@@ -93,11 +98,12 @@ def held_out(id_column: Column, folds: int = 5) -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-                fit_rows: int = FIT_ROWS, accept: float = ACCEPT) -> Callable[[Column], Column]:
+                fit_rows: int = FIT_ROWS) -> Callable[[Column], Column]:
     """Learn to score texts like those of `docs` from `labels` (the id and a 0 or 1); returns a function of a text column.
 
     The model is fitted on at most `fit_rows` positives and as many unlabelled texts, chosen by a hash of the id;
-    labels of held-out rows are never read.  The score is from 0 to 1, higher is better, and good from `accept` on.
+    labels of held-out rows are never read.  The score is from 0 to 1, and higher is better.  How many
+    texts get a low one follows from the texts of `docs`, not from the share of bad labels.
     A null text is scored as an empty one.  Without positive labels every score is the share of good labels, or 0.5
     without any.
     """
@@ -114,9 +120,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     positive, unlabelled = (np.array([r["m"] for r in sample if r["kind"] == kind]) for kind in (1, 0))
     if not len(positive) or not len(unlabelled):
         return lambda text: F.lit(0.5 if prior is None else float(prior))
-    weights, _, scale = fit_positive_unlabelled(positive, unlabelled, prior)
+    weights, _, scale = fit_positive_unlabelled(positive, unlabelled, FIRST_SHARE)
+    share = good_share(*(x @ (weights[:-1] / scale) for x in (positive, unlabelled)))
+    weights, centre, scale = fit_positive_unlabelled(positive, unlabelled, share)
     slopes = weights[:-1] / scale
-    bias = float(np.log(accept / (1 - accept)) - _boundary(unlabelled @ slopes, 1 - prior))
+    bias = float(weights[-1] - centre @ slopes)
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(1 / (1 + np.exp(-(surface_measures(texts) @ slopes + bias).clip(-500, 500))))
@@ -132,7 +140,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     `accept` on), one row for each row of `docs`.  A row with a null id is scored but
     never learnt from.  An empty table gives an empty result.  Other columns are ignored.
     """
-    score = fit_quality(docs, labels, id_col, text_col, accept=accept, **fit)
+    score = fit_quality(docs, labels, id_col, text_col, **fit)
     return (docs.select(F.col(id_col).alias("id"), score(F.col(text_col)).alias("score"))
             .select(F.col("id").alias(id_col), F.coalesce(held_out(F.col("id")), F.lit(False)).alias("held_out"),
                     "score", (F.col("score") >= accept).cast("int").alias("predicted")))

@@ -126,6 +126,16 @@ def test_quality_on_held_out_texts(spark):
     assert quality.score_quality(docs.limit(0), labels).count() == 0
 
 
+@pytest.mark.parametrize("n_bad", [0, 600])
+def test_rejected_share_follows_the_texts(spark, n_bad):
+    good = [(i, " ".join(words(i, 40 + i % 50)) + ".", "a") for i in range(400)]
+    bad = [(1000 + i, " ".join(w.upper() + "!!" for w in words(i, 50)), "a") for i in range(n_bad)]
+    # One label in five is bad, in the clean table and in the one that is mostly junk.
+    labels = spark.createDataFrame([(i, 1) for i in range(400)] + [(1000 + i, 0) for i in range(100)], "doc_id long, quality int")
+    got = quality.score_quality(table(spark, good + bad), labels).where("predicted = 0").count()
+    assert abs(got - n_bad) <= 20
+
+
 def test_shards(spark):
     rows = [(i, " ".join(words(i, i % 90)), "a") for i in range(600)] + [(7, "copy", "b")] * 30 + [(None, None, None), (9, "", "a")]
     got = sharding.shard_by_bytes(table(spark, rows), 8).toPandas()
