@@ -1,7 +1,9 @@
 """Licence notices found by word-bigram overlap with licence templates.
 
 Lines, paragraphs and the whole text are normalised to lower-case words and
-compared to templates by the Dice coefficient of their sets of word bigrams.  Two
+compared to templates by the Dice coefficient of their sets of word bigrams.  What
+no notice is found in is searched once more for notices inside longer lines and
+comment blocks, by windows of a template's length around bigrams that they share.  Two
 bounds that lose no match spare most of the work: a text without any of the words
 that a match must hold isn't split at all, and a template is compared only if the
 number of bigrams lets the two reach the threshold.
@@ -46,9 +48,16 @@ TEMPLATES = [
 ]
 
 
-def _template_bigrams(text: str) -> list[str]:
+_FOUND = "array<struct<less:double,license:string,text:string>>"
+
+
+def _word_pairs(text: str) -> list[str]:
     words = re.findall("[a-z0-9]+", text.lower())
-    return list(dict.fromkeys(map(" ".join, zip(words, words[1:]))))
+    return list(map(" ".join, zip(words, words[1:])))
+
+
+def _template_bigrams(text: str) -> list[str]:
+    return list(dict.fromkeys(_word_pairs(text)))
 
 
 def _required_words(templates: list[list[str]], threshold: float) -> set[str]:
@@ -75,6 +84,52 @@ def _bigrams(text: Column) -> Column:
         F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b)).cast("array<string>")))[0]
 
 
+def _inner_notices(text: Column, templates: list[tuple[str, str]], required: set[str], threshold: float) -> Column:
+    """Notices anywhere in a text, as structs like those of whole lines: of overlapping ones that with most in common.
+
+    A match shares a bigram that holds a required word, so windows are placed only where such a bigram stands.
+    """
+    places: dict[str, list[Column]] = {}
+    for number, (_, template) in enumerate(templates):
+        for at, pair in enumerate(_word_pairs(template)):
+            if required & set(pair.split()):
+                places.setdefault(pair, []).append(F.struct(F.lit(number).alias("template"), F.lit(at).alias("at")))
+    if not places:
+        return F.array().cast(_FOUND)
+    by_pair = F.create_map(*[x for pair, found in places.items() for x in (F.lit(pair), F.array(*found))])
+    known = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, _template_bigrams(t))).alias("grams"),
+                               F.lit(len(_word_pairs(t))).alias("length")) for name, t in templates])
+
+    def search(parts: Column) -> Column:
+        words = F.transform(parts, lambda p: F.lower(F.regexp_replace(p, "[^A-Za-z0-9]+", "")))
+        return F.transform(F.array(F.struct(parts.alias("parts"), F.zip_with(
+            F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
+            lambda a, b: F.concat_ws(" ", a, b)).alias("pairs"))), within)[0]
+
+    def within(t: Column) -> Column:
+        anchors = F.filter(F.transform(t["pairs"], lambda p, i: F.struct(p.alias("pair"), i.alias("i"))),
+                           lambda a: a["pair"].isin(list(places)))
+        # A window begins where the template would, if it stood there unchanged.
+        windows = F.array_distinct(F.flatten(F.transform(anchors, lambda a: F.transform(by_pair[a["pair"]], lambda x: F.struct(
+            x["template"].alias("template"), F.greatest(a["i"] - x["at"], F.lit(0)).alias("begin"))))))
+        sized = F.transform(windows, lambda w: F.struct(
+            known[w["template"]].alias("known"), w["begin"].alias("begin"),
+            F.array_distinct(F.slice(t["pairs"], w["begin"] + 1, known[w["template"]]["length"])).alias("grams")))
+        shared = F.transform(sized, lambda w: F.struct(
+            (-F.size(F.array_intersect(w["known"]["grams"], w["grams"]))).alias("shared"),
+            (F.size(w["known"]["grams"]) + F.size(w["grams"])).alias("both"), w["known"]["license"].alias("license"),
+            w["begin"].alias("begin"), (w["begin"] + w["known"]["length"]).alias("end")))
+        fit = F.array_sort(F.filter(shared, lambda w: -2.0 * w["shared"] / w["both"] >= threshold))
+        apart = F.aggregate(fit, F.slice(fit, 1, 0), lambda kept, w: F.when(
+            F.exists(kept, lambda k: (k["begin"] <= w["end"]) & (w["begin"] <= k["end"])), kept).otherwise(F.concat(kept, F.array(w))))
+        return F.transform(apart, lambda w: F.struct(
+            (2.0 * w["shared"] / w["both"]).alias("less"), w["license"].alias("license"), F.regexp_replace(F.concat_ws(
+                "", F.slice(t["parts"], w["begin"] + 1, w["end"] - w["begin"] + 1)), "[^A-Za-z0-9]+$", "").alias("text")))
+
+    # Each part is a word with what follows it, so that parts in a row are the text as it stands.
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit("[A-Za-z0-9]+[^A-Za-z0-9]*"), F.lit(0))), search)[0]
+
+
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find the licence notices of every document.
@@ -89,7 +144,8 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     """
     grams = [(name, _template_bigrams(text)) for name, text in templates]
     known = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, g)).alias("grams")) for name, g in grams])
-    wanted = "|".join(sorted(_required_words([g for _, g in grams], threshold)))
+    required = _required_words([g for _, g in grams], threshold)
+    wanted = "|".join(sorted(required))
     text = F.col("text")
     units = F.array_distinct(F.concat(F.split(text, r"\R"), F.split(text, r"\R\s*\R"), F.array(text)))
     units = F.filter(units, lambda u: F.lower(u).rlike(wanted))
@@ -104,7 +160,15 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
             t["license"].alias("license"), unit["text"].alias("text")))
         return F.array_min(scored)
 
-    found = F.array_sort(F.filter(F.transform(sized, best), lambda m: m["less"] <= -threshold))
+    def with_inner(whole: Column) -> Column:
+        by_length = F.array_sort(F.transform(whole, lambda m: F.struct((-F.length(m["text"])).alias("n"), m["text"].alias("text"))))
+        rest = F.aggregate(by_length, text, lambda left, m: F.replace(left, m["text"], F.lit("\n")))
+        inner = F.transform(F.array(rest), lambda t: F.when(
+            F.lower(t).rlike(wanted), _inner_notices(t, templates, required, threshold)).otherwise(F.array().cast(_FOUND)))[0]
+        return F.array_sort(F.array_distinct(F.concat(whole.cast(_FOUND), inner.cast(_FOUND))))
+
+    whole = F.filter(F.transform(sized, best), lambda m: m["less"] <= -threshold)
+    found = F.transform(F.array(whole), with_inner)[0]
     notices = F.transform(found, lambda m: F.struct(m["license"].alias("license"), (-m["less"]).alias("score"), m["text"].alias("text")))
     none = F.array().cast("array<struct<license:string,score:double,text:string>>")
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

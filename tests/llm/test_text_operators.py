@@ -37,6 +37,18 @@ def test_licences(spark):
     assert license_scan.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_licences_inside_longer_texts(spark):
+    permission = next(t for name, t in license_scan.TEMPLATES if t.startswith("Permission is hereby granted, free")).split()
+    block = "\n".join(["# Copyright 2020 Foo", "#", *("# " + " ".join(permission[i:i + 9]) for i in range(0, len(permission), 9)), "#",
+                       *("# " + " ".join(words(i, 9)) for i in range(9)), "import os"])
+    line = "Copyright 2020 Foo. Released under the MIT License. All rights reserved."
+    docs = table(spark, [(1, line, "a"), (2, block, "a"), (3, f"Licensed under CC BY 4.0.\n{line}", "a"), (4, "the license of a permission", "a")])
+    got = {r.doc_id: [(n.license, n.score, n.text) for n in r.notices] for r in license_scan.scan_licenses(docs).collect()}
+    inner = ("MIT", 1.0, "Released under the MIT License")
+    assert got[1] == [inner] and got[3] == [("CC-BY-4.0", 1.0, "Licensed under CC BY 4.0."), inner] and got[4] == []
+    assert [n[:2] for n in got[2]] == [("MIT", 1.0)] and got[2][0][2].startswith("Permission is hereby")
+
+
 def test_required_words_lose_no_match():
     def dice(a, b):
         return 2 * len(a & b) / (len(a) + len(b))
