@@ -49,6 +49,29 @@ def test_licences_inside_longer_texts(spark):
     assert [n[:2] for n in got[2]] == [("MIT", 1.0)] and got[2][0][2].startswith("Permission is hereby")
 
 
+def test_standard_notices_get_their_own_identifier(spark):
+    gnu = lambda what, name, version: (
+        f"This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {name}General Public License as "
+        f"published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version.")
+    bsd = ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met:", "* Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+           "following disclaimer.", "* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+           "the following disclaimer in the documentation and/or other materials provided with the distribution.",
+           "* Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+           "from this software without specific prior written permission."]
+    notices = {
+        "GPL-2.0-or-later": gnu("program", "", "2"), "GPL-3.0-or-later": gnu("program", "", "3"),
+        "LGPL-2.1-or-later": gnu("library", "Lesser ", "2.1"), "LGPL-3.0-or-later": gnu("library", "Lesser ", "3"),
+        "AGPL-3.0-or-later": gnu("program", "Affero ", "3"), "BSD-2-Clause": "\n\n".join(bsd[:3]), "BSD-3-Clause": "\n\n".join(bsd),
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+               "provided that the above copyright notice and this permission notice appear in all copies."}
+    end = "THIS SOFTWARE IS PROVIDED AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."
+    forms = [lambda t: t, lambda t: f"Copyright 2020 Foo\n\n{t}\n\n{end}", lambda t: f"{' '.join(words(1, 90))} {t} {' '.join(words(2, 90))}"]
+    rows = [(i, form(text), name) for i, (name, text, form) in enumerate((n, t, f) for n, t in notices.items() for f in forms)]
+    got = {r.doc_id: r.license for r in license_scan.scan_licenses(table(spark, rows)).collect()}
+    assert got == {i: name for i, _, name in rows}
+
+
 def test_required_words_lose_no_match():
     def dice(a, b):
         return 2 * len(a & b) / (len(a) + len(b))
