@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, license_scan, metric_join, mixing, near_dedup, quality, sharding, url_filter, vector_search
+from . import (bpe, centroids, license_scan, metric_join, mixing, near_dedup, periodic_runs, piece_bpe, quality, sharding, url_filter,
+               vector_search)
 
 SHARDS = 24
 #: Every so many vectors one is a query of the search.
@@ -62,7 +63,11 @@ def default_vocabulary() -> str:
 
 def token_digests(coded: DataFrame, vocabulary: str) -> DataFrame:
     """Decode texts from their ids, and add counts and SHA-256 digests to the ids."""
-    return bpe.decode_texts(coded, vocabulary, text_col="decoded").select(
+    return _digests(bpe.decode_texts(coded, vocabulary, text_col="decoded"))
+
+
+def _digests(decoded: DataFrame) -> DataFrame:
+    return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
@@ -86,3 +91,33 @@ def link_embeddings_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """The group of equal and nearly equal texts that every document belongs to."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def encode_pieces_job(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's SentencePiece ids and of the text decoded from them.
+
+    `model` defaults to the SentencePiece file in the folder that TOKENIZER_DIR names.
+    """
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = piece_bpe.encode_texts(_table(spark, folder, "documents"), model)
+    return _digests(piece_bpe.decode_texts(coded, model, text_col="decoded")).drop("ids")
+
+
+def periodic_runs_report(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the one with most periods, and digests of all runs and of the text without repeats.
+
+    Of runs with equally many periods the first counts, then the one with the smaller period.
+    """
+    more = lambda best, run: best.isNull() | (run.length * best.period > best.length * run.period)
+    best = F.aggregate("runs", F.lit(None).cast(f"struct<{periodic_runs.RUN}>"), lambda best, run: F.when(more(best, run), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return periodic_runs.find_runs(docs).withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def cluster_embeddings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with its distance, the inertias and a digest of the centroid."""
+    found = centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")

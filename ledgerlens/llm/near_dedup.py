@@ -20,13 +20,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
 from .components import connected_components
-from .words import mixed, text_bytes, word_hashes
+from .words import mixed, text_bytes, text_slices, word_hashes
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: At a similarity of 0.8, 28 bands of 6 slots miss one pair in 5000.
@@ -35,21 +34,9 @@ BANDS, BAND_SLOTS = 28, 6
 FIRST_LEADERS, LEADERS_GROW = 16, 16
 #: Shingles are counted by hash in this many counters, whatever the size of the corpus.
 COUNTERS = 1 << 18
-_BYTES_AT_ONCE = 2 << 20
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
 
-def _pieces(*columns: pa.Array) -> Iterator[slice]:
-    """Slices of text columns that hold a few megabytes, or one row."""
-    sizes = sum(pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
-    ends, begin = np.cumsum(sizes), 0
-    while begin < len(sizes):
-        done = ends[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(ends, done + _BYTES_AT_ONCE, "right")))
-        yield slice(begin, end)
-        begin = end
-
-
 def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of all texts: number of the text, hash and count.
 
@@ -97,7 +84,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the text by a hash for each band of its signature; a text without words has none."""
     powers = np.array([pow(int(_STEP), j, 1 << 64) for j in range(BAND_SLOTS)], np.uint64)
     for batch in batches:
-        for piece in _pieces(batch.column("text")):
+        for piece in text_slices(batch.column("text")):
             part = batch.slice(piece.start, piece.stop - piece.start)
             times = bag_signatures(*weighted_shingles(part.column("text")), len(part), BANDS * BAND_SLOTS)
             values = times.astype(np.float32).view(np.uint32).astype(np.uint64).reshape(len(part), BANDS, BAND_SLOTS)
@@ -111,7 +98,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def weighted_jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """The overlap of two texts' shingle multisets: common by all."""
     out = []
-    for piece in _pieces(left, right):
+    for piece in text_slices(left, right):
         (a, x, m), (b, y, n) = (weighted_shingles(side[piece]) for side in (left, right))
         pairs = piece.stop - piece.start
         _, i, j = np.intersect1d(x ^ mixed(a.astype(np.uint64)), y ^ mixed(b.astype(np.uint64)), True, True)
@@ -145,7 +132,7 @@ def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """How many shingles of these texts fall into each counter."""
     counts = np.zeros(COUNTERS, np.int64)
     for batch in batches:
-        for piece in _pieces(batch.column("text")):
+        for piece in text_slices(batch.column("text")):
             _, key, _ = weighted_shingles(batch.column("text")[piece])
             counts += np.bincount((key % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
     some = np.flatnonzero(counts)
@@ -183,7 +170,7 @@ def _by_rare_shingle(texts: DataFrame, similarity: float) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in _pieces(batch.column("text")):
+            for piece in text_slices(batch.column("text")):
                 doc, *columns = rare_shingles(batch.column("text")[piece], counts, similarity)
                 ids = batch.column("id")[piece].take(pa.array(doc))
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["id", "bucket", "size", "rest", "leads"])

@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _ODD = 0x9E3779B97F4A7C15
 _CHUNK = 1 << 17
+_BYTES_AT_ONCE = 2 << 20
 #: Powers of an odd number and of its inverse, modulo 2**64.
 _POWERS, _INVERSE = (np.array([1] + [base] * _CHUNK, np.uint64).cumprod(dtype=np.uint64) for base in (_ODD, pow(_ODD, -1, 1 << 64)))
 
 
+def text_slices(*columns: pa.Array) -> Iterator[slice]:
+    """Slices of text columns that hold a few megabytes, or one row."""
+    sizes = sum(pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+    ends, begin = np.cumsum(sizes), 0
+    while begin < len(sizes):
+        done = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, done + _BYTES_AT_ONCE, "right")))
+        yield slice(begin, end)
+        begin = end
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A well spread 64-bit hash of 64-bit integers."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
