@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .words import text_bytes, word_hashes
+from .words import text_bytes, text_slices, word_hashes
 
 #: Texts of each kind, positive and unlabelled, that a model is fitted on at most.
 FIT_ROWS = 8000
 ACCEPT = 0.3
 #: The share of good texts that the first model assumes; a low one ranks texts well whatever the true share is.
 FIRST_SHARE = 0.2
+MEASURES = 17
 _UPPER, _MARK, _DIGIT, _SPACE = 1, 2, 4, 8
 _KIND = np.zeros(256, np.uint8)
 _KIND[65:91] = _UPPER
@@ -33,10 +34,17 @@ _STOPS = np.isin(np.arange(256), [*b".,;:?'-()\""])
 
 
 def surface_measures(texts: pa.Array) -> np.ndarray:
-    """A row of measures for each text: shares of capitals, marks, digits and repeated words, and word length."""
+    """A row of measures for each text: shares of capitals, marks, digits and repeated words, and word length.
+
+    A few megabytes of text, or one text, are taken apart at a time.
+    """
+    return np.concatenate([_measured(texts[part]) for part in text_slices(texts)]) if len(texts) else np.zeros((0, MEASURES))
+
+
+def _measured(texts: pa.Array) -> np.ndarray:
     data, ends = text_bytes(texts)
     begins = np.concatenate([[0], ends[:-1]])
-    count = lambda hit: np.add.reduceat(hit, begins, dtype=np.int64) if len(begins) else np.zeros(0)
+    count = lambda hit: np.add.reduceat(hit, begins, dtype=np.int64)
     kind = _KIND[data]
     hashes, words_to = word_hashes(data, ends)
     again = np.zeros(len(hashes) + 1, np.int64)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -224,3 +225,37 @@ def test_rare_shingles_lose_no_pair():
     alike = near_dedup.weighted_jaccard(texts.take(pa.array(i)), texts.take(pa.array(j))).to_numpy() >= 0.8
     wanted = set(zip(i[alike].tolist(), j[alike].tolist()))
     assert 50 < len(wanted) and wanted <= found and len(found) < len(i)
+
+
+def test_quality_measures_take_little_memory():
+    """A batch of long texts is measured in parts, with the same result as text by text."""
+    rng = np.random.default_rng(3)
+    texts = pa.array(["".join(map(chr, rng.integers(32, 123, 300_000))) for _ in range(40)])
+    tracemalloc.start()
+    measured = quality.surface_measures(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120e6
+    assert np.allclose(measured[7], quality.surface_measures(texts[7:8])[0])
+
+
+def test_near_duplicate_groups_equal_brute_force(spark):
+    """All pairs of texts compared, on chains of edits, long shared passages and copies."""
+    rng, texts = random.Random(12), []
+    shared = words(99, 60)
+    for group in range(25):
+        text = words(group, rng.randint(30, 120))
+        for _ in range(rng.randint(1, 6)):
+            texts.append(" ".join(text))
+            text = list(text)
+            text[rng.randrange(len(text))] = "edited"
+        texts.append(" ".join(shared + words(1000 + group, 15 + group)))
+    counts = [Counter(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(counts):
+        for j, b in enumerate(counts[:i]):
+            if (a & b).total() >= 0.8 * (a | b).total():
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    got = near_dedup.near_duplicates(table(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(group))
