@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
 
+#: Up to so many links are followed in one task, which takes one job instead of several for each step.
+FEW_LINKS = 1 << 18
+
 
 def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Give the items at both ends of the links a-b, and all that share their labels, the smallest label.
@@ -27,15 +33,28 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
         labels = parent[labels]
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components of all links in these batches."""
+    links = pa.Table.from_batches(batches) if (batches := [*batches]) else None
+    if links is not None and len(links):
+        ends = np.concatenate([links[side].to_numpy() for side in ("a", "b")])
+        nodes, at = np.unique(ends, return_inverse=True)
+        labels = merge_labels(np.arange(len(nodes)), at[:len(links)], at[len(links):])
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[labels])], ["node", "component"])
+
+
+def connected_components(links: DataFrame, few: int = FEW_LINKS) -> DataFrame:
     """The component of every node that `links` (a, b) names, as node and component (its smallest node).
 
-    Two steps alternate until every component is a star around its smallest node: each node's larger
+    No more than `few` links are followed in one task.  For others, two steps alternate until every component is a star around its smallest node: each node's larger
     neighbours, then its smaller ones, are linked to its smallest neighbour instead.  Both keep the graph
     connected, and a node with very many links is aggregated in parts.  Nulls, loops and repeated links are
     ignored.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    if edges.count() <= few:
+        kind = edges.schema["a"].dataType.simpleString()
+        return materialize(edges.repartition(1).mapInArrow(_follow, f"node {kind}, component {kind}"), "components")
     while True:
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))

@@ -16,7 +16,6 @@ leaders at a time, and only if no link joins them yet, until no pair is left ope
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -190,16 +189,19 @@ def _linked_texts(rows: DataFrame, texts: DataFrame, similarity: float) -> DataF
     overlap = F.arrow_udf(weighted_jaccard, "double")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where("id <> b").select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
-        sides = (pairs.join(compared.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
-                 .join(compared.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"))
-        return materialize(sides.where(overlap("left", "right") >= similarity).select("a", "b"), "links")
+        """The groups, as a and b, of the similar texts among `pairs` (x and y, each an id and its group)."""
+        pairs = pairs.where("x.id <> y.id").select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).distinct()
+        sides = (pairs.join(compared.select(F.col("id").alias("a_id"), F.col("text").alias("left")), F.col("x.id") == F.col("a_id"))
+                 .join(compared.select(F.col("id").alias("b_id"), F.col("text").alias("right")), F.col("y.id") == F.col("b_id")))
+        return materialize(sides.where(overlap("left", "right") >= similarity).select(
+            F.col("x.group").alias("a"), F.col("y.group").alias("b")), "links")
 
     def grouped(buckets: DataFrame) -> DataFrame:
         return buckets.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
 
-    links = [linked(members.join(leaders, "bucket"))]
-    groups = connected_components(links[0]).withColumnRenamed("node", "id")
+    text = lambda id_col, group_col: F.struct(F.col(id_col).alias("id"), F.col(group_col).alias("group"))
+    first = members.join(leaders, "bucket").select(text("id", "id").alias("x"), text("b", "b").alias("y"))
+    groups = connected_components(linked(first)).withColumnRenamed("node", "id")
     # Buckets whose texts are still apart are split by rare shingles, which texts with little but a common passage don't share.
     apart = grouped(members.where("n > 2")).groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
     unsettled = members.join(apart, "bucket", "left_semi").select("id").distinct()
@@ -218,6 +220,9 @@ def _linked_texts(rows: DataFrame, texts: DataFrame, similarity: float) -> DataF
             "bucket", F.col("id").alias("b"), F.col("group").alias("theirs"), F.col("size").alias("b_size"), F.col("rest").alias("b_rest"))
         common = (F.col("size") + F.col("b_size")) * (similarity / (1 + similarity)) - 1e-6
         pairs = waiting.join(leaders, "bucket").where((F.col("group") != F.col("theirs")) & (F.least("rest", "b_rest") >= common))
-        links.append(linked(pairs))
-        groups = connected_components(reduce(DataFrame.union, links)).withColumnRenamed("node", "id")
+        # Only links between groups are new; they join groups, and single texts to groups.
+        joined = connected_components(linked(pairs.select(text("id", "group").alias("x"), text("b", "theirs").alias("y"))))
+        roots = joined.select(F.col("node").alias("component"), F.col("component").alias("root"))
+        groups = materialize(groups.join(roots, "component", "left").select("id", F.coalesce("root", "component").alias("component")).union(
+            joined.join(groups, F.col("node") == F.col("id"), "left_anti").select("node", "component")), "groups")
         begin, end = end + 1, end * LEADERS_GROW

@@ -1,6 +1,7 @@
 """Vector and URL operators against brute force on small rows made up for the tests."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import metric_join, url_filter, vector_search
@@ -55,10 +56,13 @@ def test_default_factor_finds_most():
     assert np.mean([len(set(a) & set(b)) / 10 for a, b in zip(exact, near)]) >= 0.9
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("few", [0, 1000])
+def test_components_of_chains_and_stars(spark, few):
     links = [(i, i + 1) for i in range(40)] + [(100, 200 + i) for i in range(50)] + [(7, 7), (None, 3), (205, 100)]
-    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    table = spark.createDataFrame(links, "a long, b long")
+    got = {r.node: r.component for r in connected_components(table, few).collect()}
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in [100, *range(200, 250)]}
+    assert connected_components(table.limit(0), few).count() == 0
 
 
 def test_url_parts_and_rules(spark):
