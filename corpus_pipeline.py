@@ -11,26 +11,39 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import bpe, jobs, mixing, near_dedup, quality
 from ledgerlens.session import materialize
 
+ROW = "_row"
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is judged as an empty one, and repeated rows alike.  Without good labels all documents get one score.
+    """
     score = quality.fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(score(F.col("text")) >= quality.ACCEPT)
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal and nearly equal texts."""
-    copies = near_dedup.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of equal and nearly equal texts.
+
+    Rows are told apart by a number of their own, so of repeated rows one stays, and texts that share an id are
+    judged one by one.  Documents with a null text all stay.
+    """
+    numbered = materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    copies = near_dedup.near_duplicates(numbered, id_col=ROW).where("not kept").select(ROW)
+    return numbered.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each document as often as the source mixture does."""
+    """Take each document as often as the source mixture does.
+
+    Texts without words, null ones too, have no size and are taken once at most.  Repeated rows share what is taken of them.
+    """
     return mixing.take_mixture(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts, and decode them again for a digest that shows nothing was lost."""
+    """Encode the texts, and decode them again for a digest that shows nothing was lost; a null text is an empty one."""
     vocabulary = jobs.default_vocabulary()
     return jobs.token_digests(bpe.encode_texts(docs, vocabulary), vocabulary)
 
