@@ -160,10 +160,11 @@ def _shipped(docs: DataFrame, path: str) -> str:
     return path.rpartition("/")[2]
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", and_decode: bool = False) -> DataFrame:
     """Encode every text with the byte-level BPE `vocabulary` (path of a `tokenizers` JSON file).
 
-    Returns the id and ids (array of int), one row for each row of `docs`.  Null and
+    Returns the id and ids (array of int), one row for each row of `docs`; with
+    `and_decode` also decoded, the text decoded from the ids in the same pass.  Null and
     empty texts have no tokens.  Repeated rows are encoded alike, an empty table gives
     an empty result, and other columns are ignored.
     """
@@ -175,10 +176,14 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
             coded = [tokenizer.encode(text) if text else b"" for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, coded)], dtype=np.int64) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), ids], ["id", "ids"])
+            columns = {"id": batch.column("id"), "ids": ids}
+            if and_decode:
+                columns["decoded"] = pa.array([tokenizer.decode(np.frombuffer(part, np.int32)) for part in coded], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>").withColumnRenamed("id", id_col)
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>" + ", decoded string" * and_decode
+    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
 def decode_texts(coded: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:

@@ -52,8 +52,7 @@ def encode_texts_job(spark: SparkSession, folder: str, vocabulary: str | None =
 
     `vocabulary` defaults to the byte-level BPE file in the folder that TOKENIZER_DIR names.
     """
-    vocabulary = vocabulary or default_vocabulary()
-    return token_digests(bpe.encode_texts(_table(spark, folder, "documents"), vocabulary), vocabulary).drop("ids")
+    return token_digests(_table(spark, folder, "documents"), vocabulary or default_vocabulary()).drop("ids")
 
 
 def default_vocabulary() -> str:
@@ -61,9 +60,9 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def token_digests(coded: DataFrame, vocabulary: str) -> DataFrame:
-    """Decode texts from their ids, and add counts and SHA-256 digests to the ids."""
-    return _digests(bpe.decode_texts(coded, vocabulary, text_col="decoded"))
+def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Encode the texts of `docs` and decode them again; returns the ids with counts and SHA-256 digests."""
+    return _digests(bpe.encode_texts(docs, vocabulary, and_decode=True))
 
 
 def _digests(decoded: DataFrame) -> DataFrame:
