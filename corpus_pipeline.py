@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, jobs, mixing, near_dedup, quality
+from ledgerlens.llm import jobs, mixing, near_dedup, quality
 from ledgerlens.session import materialize
 
 ROW = "_row"
@@ -44,8 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the texts, and decode them again for a digest that shows nothing was lost; a null text is an empty one."""
-    vocabulary = jobs.default_vocabulary()
-    return jobs.token_digests(bpe.encode_texts(docs, vocabulary), vocabulary)
+    return jobs.token_digests(docs, jobs.default_vocabulary())
 
 
 STAGES = [("quality", keep_good_texts), ("near_dedup", keep_one_of_copies), ("mix", mix_sources), ("encode", encode_texts)]
