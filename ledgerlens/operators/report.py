@@ -121,6 +121,23 @@ def trades_with_calendar(silver: DataFrame, start: dt.date = CALENDAR_START, end
                          "Week_Num", "Month_Sort")
 
 
+CALENDAR_COLUMNS = ["Year", "Month_Num", "Month_Name", "Month_Short", "Quarter", "Day_Name", "Day_Num", "Week_Num", "Month_Sort"]
+
+
+def days_with_calendar(daily: DataFrame, equity: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every traded day with its P&L, its point of the equity curve and its calendar attributes.
+
+    Both tables have one row for each account and day, and the calendar one for each day, so no row is lost or
+    repeated; a day outside the calendar keeps nulls.
+    """
+    curve = equity.select(F.col("account_id").alias("_account"), F.col("trade_date").alias("_day"), "drawdown_pct", "cumulative_pnl")
+    same_day = F.col("account_id").eqNullSafe(F.col("_account")) & (F.col("trade_date") == F.col("_day"))
+    days = daily.select("account_id", "trade_date", "total_trades", "daily_pnl", "eod_balance")
+    return (days.join(curve, same_day).join(calendar, F.col("trade_date") == F.col("Date"), "left")
+            .select("account_id", "trade_date", "total_trades", "daily_pnl", "eod_balance", "drawdown_pct", "cumulative_pnl",
+                    *CALENDAR_COLUMNS))
+
+
 def trades_with_daily(silver: DataFrame, daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Every trade with its day's totals (many trades to one day).
 

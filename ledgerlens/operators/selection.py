@@ -256,6 +256,22 @@ def selection_measures(selections: DataFrame, cells: DataFrame, title_prefix: st
                          *[c.alias(k) for k, c in measure_columns().items()])
 
 
+def selection_equity(selections: DataFrame, cells: DataFrame) -> DataFrame:
+    """The equity curve of each selection's own trades, as if they were the account's whole ledger.
+
+    Peaks start at the selection's first day, so balances of earlier or unselected trades never set one.
+    The curve runs over days, which are few however many trades a selection has.
+    """
+    keys = selection_keys(selections, account_spans(cells)).select(
+        "selection_id", "account_id", "_month", "trade_type", "trade_outcome", "_lo", "_hi", "directions", "symbols")
+    days = _match(keys, cells).groupBy("selection_id", "trade_date").agg(
+        F.sum("n").cast("bigint").alias("trades"), F.sum("pnl_sum").cast(schemas.MONEY).alias("daily_pnl"),
+        F.max("top_balance").cast(schemas.BALANCE).alias("eod_balance"))
+    return with_curve(days, ("selection_id",)).select(
+        "selection_id", "trade_date", "trades", "daily_pnl", "eod_balance", "peak_balance", "drawdown_abs", "drawdown_pct",
+        "cumulative_pnl")
+
+
 def selection_kpis_by_type(selections: DataFrame, cells: DataFrame) -> DataFrame:
     """Core measures per (selection, trade type) with at least one selected trade of that type."""
     spans = account_spans(cells)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import checks, gold, ingest, kpi, report, selection, silver
+from ..operators import audit, checks, exposure, gold, ingest, kpi, report, selection, silver
+from ..session import scratch_dir
 from ..sources import exports
+from .report_model import store_report_model
 from .tables import Landing
 
 
@@ -77,6 +79,11 @@ def stored_order_repeats_job(spark: SparkSession, root: str) -> DataFrame:
     return checks.stored_order_repeats(_landing(spark, root).ledger())
 
 
+def resend_corrections_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _landing(spark, root)
+    return audit.resend_corrections(t.files, t.rows, t.ledger())
+
+
 # --- silver ---------------------------------------------------------------------
 
 def silver_trades_job(spark: SparkSession, root: str) -> DataFrame:
@@ -139,6 +146,15 @@ def performance_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     return gold.performance_metrics(_landing(spark, root).trades())
 
 
+def open_exposure_job(spark: SparkSession, root: str) -> DataFrame:
+    return exposure.open_exposure(_landing(spark, root).trades())
+
+
+def reconcile_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _landing(spark, root)
+    return audit.reconcile_accounts(exports.read_table(spark, root, "accounts"), t.trades(), t.files, t.rows, t.stored)
+
+
 # --- report side ----------------------------------------------------------------
 
 def enriched_trades_job(spark: SparkSession, root: str) -> DataFrame:
@@ -274,6 +290,16 @@ def grade_metrics_job(spark: SparkSession, root: str) -> DataFrame:
                                             selection.unfiltered_avg_trade_r().alias("avg_trade_r")))
 
 
+def selection_equity_recomputed_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _landing(spark, root)
+    return selection.selection_equity(t.selections, t.cells())
+
+
+def report_model_job(spark: SparkSession, root: str) -> DataFrame:
+    model = store_report_model(_landing(spark, root).silver(), scratch_dir(spark, "report-model"))
+    return report.days_with_calendar(model["daily_pnl"], model["equity_curve"], model["calendar"])
+
+
 def report_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return kpi.report_card(_measures(spark, root))
 

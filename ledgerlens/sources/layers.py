@@ -1,5 +1,8 @@
 """The stored layers: an append-only ledger (bronze) and published rebuilds (silver, gold).
 
+A rebuild may also cover only the accounts that a batch touched.  Its run then lists,
+for every account, the run that holds its rows, and readers take the others from there.
+
 Parquet has no multi-table transaction, so a rebuild writes all five derived
 tables into a new run folder and writes a completion marker last.  Readers
 take the newest run with a marker, so they see either the previous five
@@ -14,6 +17,7 @@ stop, or a stream restart) replaces its rows instead of appending them twice.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +27,10 @@ from .. import schemas
 
 DERIVED_TABLES = ("silver_trades", "daily_pnl", "equity_curve", "trade_type_pnl", "performance_metrics")
 MARKER = "_PUBLISHED"
+#: Names the run that holds each account's rows, in a run that rebuilt only some accounts.
+MANIFEST = "accounts"
+#: The run of a new store, which holds its empty tables; its name sorts before all others.
+FIRST_RUN = "run-00000000T000000000000Z"
 STORED_BATCH = "stored"
 
 
@@ -81,8 +89,11 @@ class LayerStore:
         return df.select(*schemas.LEDGER_NAMES)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        """Store one load's rows as its own ledger partition; a replay of the batch replaces it."""
-        (rows.select(*schemas.LEDGER_NAMES).withColumn("load_batch", F.lit(batch))
+        """Store one load's rows as its own ledger partition; a replay of the batch replaces it.
+
+        Files are sorted by account, so that a rebuild of a few accounts can skip most of them.
+        """
+        (rows.select(*schemas.LEDGER_NAMES).withColumn("load_batch", F.lit(batch)).sortWithinPartitions("load_batch", "account_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_batch").parquet(self.bronze_path))
 
@@ -91,6 +102,11 @@ class LayerStore:
         stored = self.spark.read.schema("id bigint, load_batch string").parquet(self.bronze_path)
         return stored.where(F.col("load_batch") == batch).count()
 
+    def loaded_rows(self, batch: str | None = None) -> DataFrame:
+        """The account and file of every ledger row that one load stored, or that all loads did after the first build."""
+        stored = self.spark.read.schema("account_id bigint, source_file string, load_batch string").parquet(self.bronze_path)
+        return stored.where(F.col("load_batch") == batch if batch else F.col("load_batch") != STORED_BATCH).drop("load_batch")
+
     def batches(self) -> list[str]:
         return [d.split("=", 1)[1] for d in _list_dirs(self.spark, self.bronze_path) if d.startswith("load_batch=")]
 
@@ -114,9 +130,27 @@ class LayerStore:
         run = run_id or self.latest_run()
         if run is None:
             raise FileNotFoundError(f"no published run under {self.runs_path}")
-        df = self.spark.read.parquet(f"{self.run_path(run)}/{table}")
+        holders = self.account_runs(run)
+        if holders is None:
+            df = self.spark.read.parquet(f"{self.run_path(run)}/{table}")
+        else:
+            # A handful of runs at most, since a rebuild of all accounts follows.
+            parts = [of_accounts(self.spark.read.parquet(f"{self.run_path(r['run'])}/{table}"), holders.where(F.col("run") == r["run"]))
+                     for r in holders.select("run").distinct().orderBy("run").collect()]
+            df = reduce(lambda a, b: a.unionByName(b), parts)
         return df.select(*columns) if columns else df
 
+    def account_runs(self, run_id: str) -> DataFrame | None:
+        """Which run holds each account's rows (account_id, run), for a run that rebuilt only some; None for a whole one."""
+        path = f"{self.run_path(run_id)}/{MANIFEST}"
+        return self.spark.read.schema("account_id bigint, run string").parquet(path) if path_exists(self.spark, path) else None
+
+
+def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The rows of the accounts that `accounts` names; a null account is one too."""
+    named = accounts.select(F.col("account_id").alias("_account"))
+    return rows.join(named, F.col("account_id").eqNullSafe(F.col("_account")), "left_semi")
+
 
 CLUSTER_COLUMNS = ("trade_year", "trade_month")
 

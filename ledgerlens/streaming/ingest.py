@@ -40,7 +40,7 @@ def batch_name(batch_id: int) -> str:
 def ingest_stream(spark: SparkSession, landing_path: str, register: Callable[[], DataFrame], store: LayerStore, checkpoint: str,
                   refresh: bool = False, files_per_batch: int = FILES_PER_BATCH,
                   loaded_at: Column | None = None, available_now: bool = True):
-    """Run the ingestion stream; with `refresh` every batch also rebuilds and publishes silver and gold.
+    """Run the ingestion stream; with `refresh` every batch also rebuilds and publishes the accounts that it touched.
 
     With `available_now` the stream processes what has landed and stops
     (restartable from `checkpoint`); otherwise the running query is returned.
@@ -51,9 +51,9 @@ def ingest_stream(spark: SparkSession, landing_path: str, register: Callable[[],
         unknown = batch.select("source_file").distinct().join(files, "source_file", "left_anti").first()
         if unknown:
             raise LookupError(f"rows of {unknown['source_file']} landed before the file was registered")
-        pipeline.load_batch(store, files, batch, batch_name(batch_id), loaded_at)
+        pipeline.load_batch(store, files, batch, batch_name(batch_id), loaded_at, small=True)
         if refresh:
-            pipeline.refresh_layers(store)
+            pipeline.refresh_accounts(store, store.loaded_rows(batch_name(batch_id)))
 
     writer = (landed_stream(spark, landing_path, files_per_batch).writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
