@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ..schemas import NUMERIC_COLUMNS
-from .reference_sql import _casts, _with, round_div_dec
+from .reference_sql import PERFORMANCE_METRICS_SQL, _casts, _with, round_div_dec
 from .selection_sql import SELECTION_CTES
 
 OPEN_EXPOSURE_SQL = _with("""
@@ -77,3 +77,14 @@ SELECT d.account_id, d.trade_date, d.total_trades, d.daily_pnl, d.eod_balance, C
 FROM daily d JOIN equity e ON d.account_id = e.account_id AND d.trade_date = e.trade_date
 LEFT JOIN (SELECT CAST(unnest(generate_series(DATE '2026-01-01', make_date(year(current_date), 12, 31), INTERVAL 1 DAY)) AS DATE) AS day) c
   ON d.trade_date = c.day""")
+
+STREAM_REPORT_SQL = f"""
+SELECT m.account_id, coalesce(a.appended_rows, 0) AS appended_rows, a.last_file, m.total_trades, m.net_pnl, m.win_rate_pct,
+       m.profit_factor, m.max_drawdown_pct, m.max_drawdown_abs
+FROM ({PERFORMANCE_METRICS_SQL}) m LEFT JOIN ({_with('''
+SELECT account_id, count(*) AS appended_rows, arg_max(source_file, (landed_at, source_file)) AS last_file
+FROM numbered GROUP BY account_id''')}) a ON m.account_id = a.account_id"""
+
+INIT_LAYERS_SQL = """
+SELECT * FROM (VALUES ('bronze', 'trades', 25, (SELECT count(*) FROM legacy_trades)), ('silver', 'trades', 35, 0), ('gold', 'daily_pnl', 16, 0),
+  ('gold', 'equity_curve', 7, 0), ('gold', 'trade_type_pnl', 9, 0), ('gold', 'performance_metrics', 17, 0)) t(layer, table_name, column_count, rows)"""
