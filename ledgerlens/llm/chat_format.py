@@ -5,9 +5,11 @@ line break.  Control strings inside a text get a backslash after their first
 character (one more if they have some), so a text can neither open nor close a
 turn and is read back unchanged.
 
-Prefix sums of the turns' tokens place the turns in windows: a window starts
-every half of the room that the budget leaves, turns are never split, and a turn
-that would overrun the budget goes to a window of its own.  Each window repeats
+A conversation that fits the budget is one window.  Of others, prefix sums of the
+turns' tokens place the turns in windows: turns are never split, and windows start
+so far apart that the conversation's longest turn still fits behind any other.  If
+that turn takes more than half the room that the budget leaves, a turn that would
+overrun the budget goes to a window of its own.  Each window repeats
 the conversation's opening system turn and the last turns before it, as far as
 they fit the history allowance.  The loss covers assistant texts, each in the
 one window where it is not a repetition.
@@ -73,9 +75,13 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
             .withColumn("begin", F.sum(F.when(F.col("opening"), 0).otherwise(F.col("cost"))).over(so_far)
                         - F.when(F.col("opening"), 0).otherwise(F.col("cost")))
             .withColumn("room", F.greatest(F.lit(2), budget - history - F.coalesce("system.cost", F.lit(0)))))
-    step = F.floor(F.col("room") / 2)
-    cell = F.floor(F.col("begin") / step)
-    overruns = ~F.col("opening") & (F.col("begin") + F.col("cost") > cell * step + F.col("room"))
+    whole = Window.partitionBy("conv_id")
+    longest = F.max(F.when(~F.col("opening"), F.col("cost"))).over(whole)
+    rows = rows.withColumn("fits", F.sum("cost").over(whole) <= budget).withColumn(
+        "step", F.greatest(F.floor(F.col("room") / 2), F.col("room") - F.coalesce(longest, F.lit(0))))
+    step = F.col("step")
+    cell = F.when(F.col("fits"), 0).otherwise(F.floor(F.col("begin") / step))
+    overruns = ~F.col("fits") & ~F.col("opening") & (F.col("begin") + F.col("cost") > cell * step + F.col("room"))
     rows = rows.withColumn("window", 2 * cell + overruns.cast("long"))
 
     before = [F.lag(F.when(~F.col("opening"), F.struct("part", "cost")), k).over(in_order)

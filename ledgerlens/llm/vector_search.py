@@ -5,7 +5,7 @@ goes down the side that the query lies on, and visits the other only if the
 triangle inequality lets it hold something nearer than the worst neighbour found.
 That distance is multiplied by a factor: at one the search is exact, and the smaller
 it is the more is skipped.  Queries go through every shard in blocks, and the
-shards' answers are merged.
+shards' answers are merged.  Equal vectors are one in a tree, with their smallest ids.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ FACTOR = 0.2
 
 
 class VantagePointTree:
-    """A tree over the rows of `vectors`, whose `ids` break ties."""
+    """A tree over the rows of `vectors`, of which the first win ties.  `ids` name the rows that a query with that id skips."""
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray, leaf_rows: int = LEAF_ROWS):
         self.vectors, self.ids, self.leaf_rows = vectors, ids, leaf_rows
@@ -39,7 +39,7 @@ class VantagePointTree:
                 self._build(rows[order[:half]]), self._build(rows[order[half:]]))
 
     def search(self, queries: np.ndarray, own_ids: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Distances and ids of the `k` nearest vectors to each query but its own, nearest first; inf where there are fewer."""
+        """Distances and rows of the `k` nearest vectors to each query but its own, nearest first; inf where there are fewer."""
         best = np.full((len(queries), k), np.inf)
         found = np.full((len(queries), k), np.iinfo(np.int64).max)
 
@@ -61,9 +61,9 @@ class VantagePointTree:
         def scan(rows: np.ndarray, q: np.ndarray) -> None:
             far = np.sqrt(((queries[q][:, None] - self.vectors[rows]) ** 2).sum(2))
             far[own_ids[q][:, None] == self.ids[rows]] = np.inf
-            far, ids = np.concatenate([best[q], far], 1), np.concatenate([found[q], np.broadcast_to(self.ids[rows], far.shape)], 1)
-            order = np.lexsort((ids, far))[:, :k]
-            best[q], found[q] = np.take_along_axis(far, order, 1), np.take_along_axis(ids, order, 1)
+            far, at = np.concatenate([best[q], far], 1), np.concatenate([found[q], np.broadcast_to(rows, far.shape)], 1)
+            order = np.lexsort((at, far))[:, :k]
+            best[q], found[q] = np.take_along_axis(far, order, 1), np.take_along_axis(at, order, 1)
 
         visit(self.root, np.arange(len(queries)))
         return best, found
@@ -86,20 +86,31 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, factor
                     F.coalesce(is_query, F.lit(False)).alias("asks")).distinct())
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = max(1, -(-total // shard_rows)), max(1, -(-asking // query_rows))
-    spread = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    spread = lambda n, by="id": F.pmod(F.xxhash64(by), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     # Each shard meets each block of queries in a group of its own, so a task's memory is bounded by the two sizes.
-    stored = rows.withColumn("asks", F.lit(False)).withColumn("shard", spread(shards)).withColumn("block", every(blocks))
-    asked = rows.where("asks").withColumn("block", spread(blocks)).withColumn("shard", every(shards))
+    # Of equal vectors only the smallest ids can be neighbours, and one of them may be the query's own.
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    stored = (rows.withColumn("key", F.md5(F.to_json(F.struct("v")))).withColumn("copy", copy).where(F.col("copy") <= k + 1)
+              .withColumn("asks", F.lit(False)).withColumn("shard", spread(shards, "key")).withColumn("block", every(blocks)))
+    asked = rows.where("asks").withColumns({"key": F.lit(None).cast("string"), "copy": F.lit(0)})
+    asked = asked.withColumn("block", spread(blocks)).withColumn("shard", every(shards))
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         sides = [group[group["asks"] == asks].sort_values("id") for asks in (False, True)]
         if not all(map(len, sides)):
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        (ids, data), (own, queries) = ((s["id"].to_numpy(), np.stack(s["v"].to_numpy())) for s in sides)
-        best, found = VantagePointTree(data, ids).search(queries, own, k, factor)
+        stored, asked = sides
+        own, queries = asked["id"].to_numpy(), np.stack(asked["v"].to_numpy())
+        # The first copies come by their ids, so the rows of the tree do too.
+        distinct, copies = stored[stored["copy"] == 1], stored.groupby("key")["id"]
+        only = distinct["id"].where(distinct["key"].map(copies.size()) == 1, -1 << 63).to_numpy()
+        best, found = VantagePointTree(np.stack(distinct["v"].to_numpy()), only).search(queries, own, k, factor)
         some = np.isfinite(best)
-        return pd.DataFrame({"query_id": np.repeat(own, some.sum(1)), "id": found[some], "score": best[some]})
+        near = pd.DataFrame({"query_id": np.repeat(own, some.sum(1)), "key": distinct["key"].to_numpy()[found[some]], "score": best[some]})
+        near = near.merge(stored[["key", "id"]], on="key")
+        near = near[near["id"] != near["query_id"]].sort_values(["query_id", "score", "id"])
+        return near.groupby("query_id").head(k)[["query_id", "id", "score"]]
 
     near = (stored.unionByName(asked).groupBy(F.size("v").alias("dim"), "shard", "block")
             .applyInPandas(search, "query_id long, id long, score double"))

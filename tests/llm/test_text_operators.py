@@ -106,6 +106,16 @@ def test_chat_round_trip(spark):
     assert chat_format.format_conversations(turns.limit(0)).count() == 0
 
 
+def test_chat_windows_are_well_filled(spark):
+    """Made-up turns of about 50 tokens: short conversations stay whole, and long ones fill their windows."""
+    rng = random.Random(3)
+    turns = [(conv, i, ("user", "assistant")[i % 2], "x" * rng.randint(120, 200)) for conv, n in ((1, 38), (2, 400)) for i in range(n)]
+    windows = chat_format.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    sizes = [(r.conv_id, len(r.text) / 4) for r in windows.orderBy("conv_id", "window").collect()]
+    assert [conv for conv, _ in sizes].count(1) == 1
+    assert max(n for _, n in sizes) <= 2048 and min(n for conv, n in sizes[1:-1]) > 0.8 * 2048
+
+
 def test_bpe_equals_library():
     rng, ours, library = random.Random(5), bpe.load_tokenizer(VOCABULARY), Library.from_file(VOCABULARY)
     parts = ["a", "e", "th", " ", "  ", "\n", "é", "'s", "1", "½", "_", "-", "...", "\u3000", "你", "\x1c", "\x85", "ing", "<|endoftext|>", "🤷‍♀️"]

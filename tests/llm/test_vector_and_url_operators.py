@@ -48,6 +48,17 @@ def test_search_is_exact_at_factor_one(spark):
     assert vector_search.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_smallest_ids_of_many_equal_vectors_are_found(spark):
+    rng = np.random.default_rng(9)
+    near, far = [1.0] * 8, rng.normal(size=(500, 8)) * 5
+    rows = [(i, near) for i in range(2000)] + [(3000 + i, v.tolist()) for i, v in enumerate(far)] + [(5000, [1.1] * 8), (3, near)]
+    found = vector_search.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id").isin(5000, 4))
+    got = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {5000: [*range(10)], 4: [i for i in range(11) if i != 4]}
+
+
 def test_default_factor_finds_most():
     rows = np.random.default_rng(8).normal(size=(6000, 64))
     rows /= np.linalg.norm(rows, axis=1)[:, None]
