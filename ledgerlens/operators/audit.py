@@ -12,6 +12,16 @@ from .ingest import with_row_check
 _NUMBERS = [name for name, _ in schemas.NUMERIC_COLUMNS]
 
 
+def latest_copies(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """(order_id, latest) for every good landed row: where it landed and its numbers as stored.
+
+    The greatest `latest` of an order is its last copy in landing order.
+    """
+    numbers = [F.col(name).cast(kind).alias(name) for name, kind in schemas.NUMERIC_COLUMNS]
+    return with_row_check(landed_rows(files, rows)).where(F.col("reason").isNull()).select(
+        "order_id", F.struct("landed_at", "source_file", "row_num", *numbers).alias("latest"))
+
+
 def resend_corrections(files: DataFrame, rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Orders whose latest landed copy has other numbers than the stored trade.
 
@@ -19,11 +29,8 @@ def resend_corrections(files: DataFrame, rows: DataFrame, ledger: DataFrame) ->
     Both come from one aggregation by order, so a much repeated order is reduced before the shuffle.  Numbers
     are compared as stored; a null differs from any number.
     """
-    numbers = [F.col(name).cast(kind).alias(name) for name, kind in schemas.NUMERIC_COLUMNS]
     stored = ledger.select("order_id", F.struct("id", "account_id", *_NUMBERS).alias("stored"))
-    landed = with_row_check(landed_rows(files, rows)).where(F.col("reason").isNull()).select(
-        "order_id", F.struct("landed_at", "source_file", "row_num", *numbers).alias("latest"))
-    both = stored.unionByName(landed, allowMissingColumns=True).where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+    both = stored.unionByName(latest_copies(files, rows), allowMissingColumns=True).where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.min("stored").alias("stored"), F.max("latest").alias("latest"))
     differing = [F.when(~F.col(f"stored.{name}").eqNullSafe(F.col(f"latest.{name}")), F.lit(name)) for name in _NUMBERS]
     return (both.where(F.col("stored").isNotNull() & F.col("latest").isNotNull())

@@ -175,6 +175,15 @@ def monthly_pnl(silver: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
             .orderBy(*keys, "Month_Sort"))
 
 
+def monthly_drawdown(equity: DataFrame) -> DataFrame:
+    """Each account's worst drawdown per calendar month, in percent and in money, each on its own.
+
+    Peaks carry over from earlier months, so a month can lie below its peak throughout.
+    """
+    return equity.groupBy("account_id", cal.month_sort("trade_date").alias("Month_Sort"), cal.month_year_label("trade_date").alias("Month_Year")).agg(
+        F.min("drawdown_pct").cast(schemas.MONEY).alias("max_drawdown_pct"), F.min("drawdown_abs").cast(schemas.BALANCE).alias("max_drawdown_abs"))
+
+
 def pnl_by_weekday(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Sum of daily P&L per account and weekday (Sunday 0), for the weekday chart."""
     return daily.groupBy(*keys, "day_of_week_num").agg(

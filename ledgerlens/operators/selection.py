@@ -22,12 +22,14 @@ all come from the cells, so trades are read once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.numeric import round_double, round_ratio, safe_div, units, whole
-from .gold import exact_mean, with_curve
+from .gold import KEYS, exact_mean, with_curve
 
 DEFAULT_TITLE_PREFIX = "Trading Performance: "
 TITLE_DATE_FORMAT = "dd MMM yyyy"
@@ -75,11 +77,11 @@ def selection_keys(selections: DataFrame, spans: DataFrame, by_class: bool = Tru
     return s.drop("_months")
 
 
-def trade_cells(silver: DataFrame) -> DataFrame:
-    """Trades collapsed per (account, day, type, outcome, direction, symbol), with mergeable aggregates."""
+def trade_cells(silver: DataFrame, *also: str) -> DataFrame:
+    """Trades collapsed per (account, day, type, outcome, direction, symbol) and the columns `also`, with mergeable aggregates."""
     first = F.struct(F.col("opening_time").alias("t"), F.col("balance").isNull().alias("nb"),
                      F.col("balance").alias("balance"))
-    return silver.groupBy("account_id", "trade_date", "trade_type", "trade_outcome", "direction", "symbol").agg(
+    return silver.groupBy("account_id", "trade_date", "trade_type", "trade_outcome", "direction", "symbol", *also).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("net_pnl").alias("pnl_sum"),
         F.count("net_pnl").alias("pnl_n"),
@@ -91,17 +93,17 @@ def trade_cells(silver: DataFrame) -> DataFrame:
     ).withColumn("_month", F.trunc("trade_date", "month"))
 
 
-def curve_of_cells(cells: DataFrame) -> DataFrame:
+def curve_of_cells(cells: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Each account's traded days with their P&L, end balance and running curve."""
-    return with_curve(cells.groupBy("account_id", "trade_date").agg(
+    return with_curve(cells.groupBy(*keys, "trade_date").agg(
         F.sum("pnl_sum").cast(schemas.MONEY).alias("daily_pnl"),
-        F.max("top_balance").cast(schemas.BALANCE).alias("eod_balance")))
+        F.max("top_balance").cast(schemas.BALANCE).alias("eod_balance")), keys)
 
 
-def risk_unit_of_cells(cells: DataFrame) -> DataFrame:
+def risk_unit_of_cells(cells: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """The sums of `global_risk_unit`, from cells."""
     loss = F.col("trade_outcome") == "Loss"
-    return cells.groupBy("account_id").agg(
+    return cells.groupBy(*keys).agg(
         F.sum(F.when(loss, F.col("pnl_sum"))).alias("_loss_sum"), F.sum(F.when(loss, F.col("pnl_n"))).alias("_loss_n"),
         F.sum("neg_sum").alias("_neg_sum"), F.sum("neg_n").alias("_neg_n"))
 
@@ -111,7 +113,7 @@ def _in_selection() -> Column:
             & _member("directions", "direction") & _member("symbols", "symbol"))
 
 
-def _match(keys: DataFrame, facts: DataFrame) -> DataFrame:
+def match_cells(keys: DataFrame, facts: DataFrame) -> DataFrame:
     joined = keys.join(facts, ["account_id", "_month", "trade_type", "trade_outcome"])
     return joined.where(_in_selection())
 
@@ -122,15 +124,14 @@ def selected_trades(selections: DataFrame, silver: DataFrame, spans: DataFrame)
         "selection_id", "account_id", "_month", "trade_type", "trade_outcome", "_lo", "_hi", "directions", "symbols")
     trades = silver.select("id", "account_id", "trade_date", "trade_type", "trade_outcome", "direction", "symbol",
                            F.trunc("trade_date", "month").alias("_month"))
-    return _match(keys, trades).select("selection_id", "id")
+    return match_cells(keys, trades).select("selection_id", "id")
 
 
-def selected_days(selections: DataFrame, curve: DataFrame, spans: DataFrame) -> DataFrame:
+def selected_days(selections: DataFrame, curve: DataFrame, spans: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """(selection, daily row) pairs within each selection's date bounds; trade filters never apply."""
-    keys = selection_keys(selections, spans, by_class=False).select("selection_id", "account_id", "_month", "_lo",
-                                                                      "_hi")
+    months = selection_keys(selections, spans, by_class=False).select("selection_id", *keys, "_month", "_lo", "_hi")
     days = curve.withColumn("_month", F.trunc("trade_date", "month"))
-    joined = keys.join(days, ["account_id", "_month"])
+    joined = months.join(days, [*keys, "_month"])
     return joined.where((F.col("trade_date") >= F.col("_lo")) & (F.col("trade_date") <= F.col("_hi")))
 
 
@@ -163,7 +164,7 @@ def risk_unit_report(units: DataFrame) -> DataFrame:
         F.round(F.abs(exact_mean(F.col("_neg_sum"), F.col("_neg_n"))), 4).cast(schemas.MONEY).alias("one_r_sign"))
 
 
-def _cell_aggregates(prefix: str = "") -> list[Column]:
+def cell_aggregates(prefix: str = "") -> list[Column]:
     win, loss = F.col("trade_outcome") == "Win", F.col("trade_outcome") == "Loss"
     return [
         F.sum("n").alias("trades"),
@@ -184,7 +185,7 @@ def _cell_aggregates(prefix: str = "") -> list[Column]:
     ]
 
 
-def _day_aggregates() -> list[Column]:
+def day_aggregates() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("sel_days"),
         F.avg("daily_pnl").cast("double").alias("day_mean"),
@@ -201,8 +202,8 @@ def selection_inputs(selections: DataFrame, cells: DataFrame) -> DataFrame:
     spans = account_spans(curve)
     keys = selection_keys(selections, spans).select(
         "selection_id", "account_id", "_month", "trade_type", "trade_outcome", "_lo", "_hi", "directions", "symbols")
-    per_sel = _match(keys, cells).groupBy("selection_id").agg(*_cell_aggregates())
-    per_day = selected_days(selections, curve, spans).groupBy("selection_id").agg(*_day_aggregates())
+    per_sel = match_cells(keys, cells).groupBy("selection_id").agg(*cell_aggregates())
+    per_day = selected_days(selections, curve, spans).groupBy("selection_id").agg(*day_aggregates())
     units = risk_unit_of_cells(cells)
     base = selections.select("selection_id", "account_id")
     return (base.join(per_sel, "selection_id", "left").join(per_day, "selection_id", "left")
@@ -227,7 +228,8 @@ def measure_columns() -> dict[str, Column]:
     start = F.col("first.balance")
     days = F.coalesce(F.col("days"), F.lit(0))
     # net / start * 252 / days / (|worst dd %| / 100), as one exact quotient.
-    calmar = F.when(days == 0, F.when(start.isNotNull() & (start != 0) & (F.col("worst_dd_pct") != 0), F.lit(0))).otherwise(
+    # Without trades the return is 0, whatever the start balance.
+    calmar = F.when(days == 0, F.when(F.col("worst_dd_pct") != 0, F.lit(0))).otherwise(
         round_ratio(units(net) * (25200 * 10000), units(start) * whole(days) * F.abs(units("worst_dd_pct")), 2))
     recovery = safe_div(net, F.abs(F.col("worst_dd_abs")))
     return {
@@ -264,7 +266,7 @@ def selection_equity(selections: DataFrame, cells: DataFrame) -> DataFrame:
     """
     keys = selection_keys(selections, account_spans(cells)).select(
         "selection_id", "account_id", "_month", "trade_type", "trade_outcome", "_lo", "_hi", "directions", "symbols")
-    days = _match(keys, cells).groupBy("selection_id", "trade_date").agg(
+    days = match_cells(keys, cells).groupBy("selection_id", "trade_date").agg(
         F.sum("n").cast("bigint").alias("trades"), F.sum("pnl_sum").cast(schemas.MONEY).alias("daily_pnl"),
         F.max("top_balance").cast(schemas.BALANCE).alias("eod_balance"))
     return with_curve(days, ("selection_id",)).select(
@@ -277,7 +279,7 @@ def selection_kpis_by_type(selections: DataFrame, cells: DataFrame) -> DataFrame
     spans = account_spans(cells)
     keys = selection_keys(selections, spans).select(
         "selection_id", "account_id", "_month", "trade_type", "trade_outcome", "_lo", "_hi", "directions", "symbols")
-    matched = _match(keys, cells)
+    matched = match_cells(keys, cells)
     per = matched.groupBy("selection_id", "account_id", "trade_type").agg(
         F.sum("n").alias("trades"), F.sum("pnl_sum").alias("pnl_sum"), F.sum("pnl_n").alias("pnl_n"),
         F.sum("pos_sum").alias("pos_sum"), F.sum("neg_sum").alias("neg_sum"),

@@ -63,7 +63,7 @@ measures AS (
                        0) AS DECIMAL(22,2)) AS avg_trade_r,
          CASE WHEN d.day_n >= 2 THEN round(d.day_mean / nullif(d.day_sd, 0) * sqrt(252), 2) END AS sharpe,
          CAST(CASE WHEN coalesce(p.days, 0) = 0 THEN
-                     CASE WHEN p.start_balance IS NOT NULL AND p.start_balance <> 0 AND d.worst_dd_pct <> 0 THEN 0 END
+                     CASE WHEN d.worst_dd_pct <> 0 THEN 0 END
                    ELSE {round_div_int(f"{scaled('coalesce(p.pnl_sum, 0)')} * 25200 * 10000",
                                        f"{scaled('p.start_balance')} * p.days * abs({scaled('d.worst_dd_pct')})", 2)}
               END AS DECIMAL(22,2)) AS calmar,

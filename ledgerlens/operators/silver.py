@@ -8,7 +8,7 @@ values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -46,15 +46,17 @@ def classify_trades(trades: DataFrame) -> DataFrame:
     }).drop("_micros")
 
 
+def price_movement() -> dict[str, Column]:
+    """The signed and the absolute move from the entry to the closing price."""
+    delta = (F.col("closing_price") - F.col("entry_price")).cast(schemas.PRICE_DIFF)
+    return {"price_delta": delta, "price_move": F.abs(delta)}
+
+
 def silver_trades(ledger: DataFrame) -> DataFrame:
     """Refine every good ledger row into one silver trade (34 columns plus account_id)."""
     parsed = parse_trade_times(ledger).withColumns({
         "direction": F.trim(F.col("opening_direction")),
         "closing_direction": F.trim(F.col("closing_direction")),
     })
-    delta = (F.col("closing_price") - F.col("entry_price")).cast(schemas.PRICE_DIFF)
-    refined = classify_trades(trade_date_parts(parsed)).withColumns({
-        "price_delta": delta,
-        "price_move": F.abs(delta),
-    })
+    refined = classify_trades(trade_date_parts(parsed)).withColumns(price_movement())
     return refined.select(*schemas.SILVER_COLUMNS)

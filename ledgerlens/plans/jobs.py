@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import audit, checks, exposure, gold, ingest, kpi, report, selection, silver
-from ..session import scratch_dir
+from ..operators import audit, checks, exposure, findings, gold, ingest, kpi, replay, report, risk, selection, silver
+from ..session import materialize, scratch_dir
 from ..sources import exports
 from .report_model import store_report_model
+from .restatement import restate_results
 from .tables import Landing
 
 
@@ -155,6 +156,23 @@ def reconcile_accounts_job(spark: SparkSession, root: str) -> DataFrame:
     return audit.reconcile_accounts(exports.read_table(spark, root, "accounts"), t.trades(), t.files, t.rows, t.stored)
 
 
+def critical_findings_job(spark: SparkSession, root: str) -> DataFrame:
+    return findings.critical_findings(_landing(spark, root).trades())
+
+
+def trade_streaks_job(spark: SparkSession, root: str) -> DataFrame:
+    return findings.trade_streaks(_landing(spark, root).trades())
+
+
+def drawdown_risk_job(spark: SparkSession, root: str) -> DataFrame:
+    return risk.drawdown_risk(_landing(spark, root).trades())
+
+
+def restate_results_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _landing(spark, root)
+    return restate_results(t.silver(), t.files, t.rows, scratch_dir(spark, "restated"))
+
+
 # --- report side ----------------------------------------------------------------
 
 def enriched_trades_job(spark: SparkSession, root: str) -> DataFrame:
@@ -183,6 +201,10 @@ def monthly_pnl_job(spark: SparkSession, root: str) -> DataFrame:
     return report.monthly_pnl(_landing(spark, root).trades())
 
 
+def monthly_drawdown_job(spark: SparkSession, root: str) -> DataFrame:
+    return report.monthly_drawdown(_landing(spark, root).equity())
+
+
 def pnl_by_weekday_job(spark: SparkSession, root: str) -> DataFrame:
     return report.pnl_by_weekday(_landing(spark, root).daily())
 
@@ -295,6 +317,12 @@ def selection_equity_recomputed_job(spark: SparkSession, root: str) -> DataFrame
     return selection.selection_equity(t.selections, t.cells())
 
 
+def replay_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _landing(spark, root)
+    cells = selection.trade_cells(t.trades().withColumn("known_at", replay.known_at()), "known_at")
+    return replay.replay_reports(t.selections, materialize(cells, "cells"))
+
+
 def report_model_job(spark: SparkSession, root: str) -> DataFrame:
     model = store_report_model(_landing(spark, root).silver(), scratch_dir(spark, "report-model"))
     return report.days_with_calendar(model["daily_pnl"], model["equity_curve"], model["calendar"])

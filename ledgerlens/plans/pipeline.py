@@ -45,10 +45,14 @@ def write_tables(store: LayerStore, ledger: DataFrame, run_id: str) -> None:
     trades = silver.silver_trades(ledger)
     base = store.run_path(run_id)
     write_clustered(trades, f"{base}/silver_trades")
-    stored = store.spark.read.parquet(f"{base}/silver_trades")
+    write_gold(store.spark.read.parquet(f"{base}/silver_trades"), base)
+
+
+def write_gold(stored: DataFrame, base: str) -> None:
+    """Write the four gold tables of stored trades into the folder `base`."""
     daily = gold.daily_pnl(stored)
     daily.write.mode("overwrite").parquet(f"{base}/daily_pnl")
-    daily = store.spark.read.parquet(f"{base}/daily_pnl")
+    daily = stored.sparkSession.read.parquet(f"{base}/daily_pnl")
     gold.equity_curve(daily).write.mode("overwrite").parquet(f"{base}/equity_curve")
     gold.trade_type_pnl(stored).write.mode("overwrite").parquet(f"{base}/trade_type_pnl")
     gold.performance_metrics(stored).write.mode("overwrite").parquet(f"{base}/performance_metrics")

@@ -12,7 +12,7 @@ from ledgerlens.plans import jobs
 from tests import oracle
 
 SQL_MODULES = [importlib.import_module(f"ledgerlens.operators.{m}")
-               for m in ("reference_sql", "report_sql", "selection_sql", "audit_sql")]
+               for m in ("reference_sql", "report_sql", "selection_sql", "audit_sql", "review_sql")]
 # Jobs whose output carries the load time of the run, which SQL cannot state; their other columns are compared.
 LOAD_TIME = {"load_exports": "LEDGER", "silver_trades": "SILVER"}
 
@@ -33,7 +33,7 @@ PAIRS = _pairs()
 # The regular scale adds files landing in order and accounts with many days; the odd tables add dirt.
 CORE = {"file_load_reports", "assign_ids", "load_exports", "silver_trades", "daily_pnl", "equity_curve",
         "performance_metrics", "report_refresh", "selection_kpis_by_type", "account_summary",
-        "open_exposure", "resend_corrections", "reconcile_accounts", "selection_equity_recomputed", "report_model"}
+        "open_exposure", "resend_corrections", "reconcile_accounts", "selection_equity_recomputed", "report_model", "critical_findings", "trade_streaks", "restate_results", "replay_reports"}
 
 
 @pytest.mark.parametrize("name,sql", [p for p in PAIRS if p[0] in CORE], ids=[p[0] for p in PAIRS if p[0] in CORE])
