@@ -3,7 +3,7 @@
 Lines, paragraphs and the whole text are normalised to lower-case words and
 compared to templates by the Dice coefficient of their sets of word bigrams.  What
 no notice is found in is searched once more for notices inside longer lines and
-comment blocks, by windows of a template's length around bigrams that they share.  Two
+comment blocks, by windows around bigrams that they share, of any length that can match.  Two
 bounds that lose no match spare most of the work: a text without any of the words
 that a match must hold isn't split at all, and a template is compared only if the
 number of bigrams lets the two reach the threshold.
@@ -125,7 +125,7 @@ def _inner_notices(text: Column, templates: list[tuple[str, str]], required: set
         return F.array().cast(_FOUND)
     by_pair = F.create_map(*[x for pair, found in places.items() for x in (F.lit(pair), F.array(*found))])
     known = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, _template_bigrams(t))).alias("grams"),
-                               F.lit(len(_word_pairs(t))).alias("length")) for name, t in templates])
+                               F.lit(int(len(_word_pairs(t)) * (2 - threshold) / threshold)).alias("reach")) for name, t in templates])
 
     def search(parts: Column) -> Column:
         words = F.transform(parts, lambda p: F.lower(F.regexp_replace(p, "[^A-Za-z0-9]+", "")))
@@ -139,18 +139,31 @@ def _inner_notices(text: Column, templates: list[tuple[str, str]], required: set
         # A window begins where the template would, if it stood there unchanged.
         windows = F.array_distinct(F.flatten(F.transform(anchors, lambda a: F.transform(by_pair[a["pair"]], lambda x: F.struct(
             x["template"].alias("template"), F.greatest(a["i"] - x["at"], F.lit(0)).alias("begin"))))))
-        sized = F.transform(windows, lambda w: F.struct(
-            known[w["template"]].alias("known"), w["begin"].alias("begin"),
-            F.array_distinct(F.slice(t["pairs"], w["begin"] + 1, known[w["template"]]["length"])).alias("grams")))
+        # A notice with words put in may be longer than its template, up to the size at which they can still match.
+        sized = F.transform(windows, lambda w: F.struct(known[w["template"]].alias("known"), w["begin"].alias("begin"), F.slice(
+            t["pairs"], w["begin"] + 1, known[w["template"]]["reach"]).alias("grams")))
         shared = F.transform(sized, lambda w: F.struct(
-            (-F.size(F.array_intersect(w["known"]["grams"], w["grams"]))).alias("shared"),
-            (F.size(w["known"]["grams"]) + F.size(w["grams"])).alias("both"), w["known"]["license"].alias("license"),
-            w["begin"].alias("begin"), (w["begin"] + w["known"]["length"]).alias("end")))
-        fit = F.array_sort(F.filter(shared, lambda w: -2.0 * w["shared"] / w["both"] >= threshold))
+            w["known"].alias("known"), w["begin"].alias("begin"), w["grams"].alias("grams"),
+            F.array_intersect(w["grams"], w["known"]["grams"]).alias("common")))
+        likely = F.filter(shared, lambda w: 2 * F.size(w["common"]) >= threshold * (F.size(w["known"]["grams"]) + F.size(w["common"])))
+        # The best window begins and ends with a pair that it shares.
+        trimmed = F.array_distinct(F.transform(likely, lambda w: F.struct(w["known"].alias("known"), (
+            w["begin"] + F.array_position(w["grams"], F.get(w["common"], F.lit(0))).cast("int") - 1).alias("begin"))))
+        placed = F.transform(trimmed, lambda w: F.struct(
+            w["known"].alias("known"), w["begin"].alias("begin"), F.slice(t["pairs"], w["begin"] + 1, w["known"]["reach"]).alias("grams")))
+        distinct = F.transform(placed, lambda w: F.struct(
+            w["known"].alias("known"), w["begin"].alias("begin"), w["grams"].alias("grams"), F.array_distinct(w["grams"]).alias("distinct")))
+        best = F.transform(distinct, lambda w: F.array_min(F.transform(
+            F.array_intersect(w["distinct"], w["known"]["grams"]), lambda gram, i: F.struct(
+                (-2.0 * (i + 1) / (F.size(w["known"]["grams"]) + F.array_position(w["distinct"], gram))).alias("less"),
+                (-1 - i).alias("shared"), w["known"]["license"].alias("license"), w["begin"].alias("begin"),
+                (w["begin"] + F.array_position(w["grams"], gram).cast("int")).alias("end")))))
+        fit = F.array_sort(F.transform(F.filter(best, lambda w: w["less"] <= -threshold), lambda w: F.struct(
+            *[w[name].alias(name) for name in ("shared", "less", "license", "begin", "end")])))
         apart = F.aggregate(fit, F.slice(fit, 1, 0), lambda kept, w: F.when(
             F.exists(kept, lambda k: (k["begin"] <= w["end"]) & (w["begin"] <= k["end"])), kept).otherwise(F.concat(kept, F.array(w))))
         return F.transform(apart, lambda w: F.struct(
-            (2.0 * w["shared"] / w["both"]).alias("less"), w["license"].alias("license"), F.regexp_replace(F.concat_ws(
+            w["less"].alias("less"), w["license"].alias("license"), F.regexp_replace(F.concat_ws(
                 "", F.slice(t["parts"], w["begin"] + 1, w["end"] - w["begin"] + 1)), "[^A-Za-z0-9]+$", "").alias("text")))
 
     # Each part is a word with what follows it, so that parts in a row are the text as it stands.

@@ -38,6 +38,20 @@ def test_licences(spark):
     assert license_scan.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_altered_licences_inside_longer_lines(spark):
+    bsd = next(t for name, t in license_scan.TEMPLATES if name == "BSD-2-Clause").split()
+    # Made up: a notice with a word put in after every eight, and one that lacks every twelfth word.
+    longer = " ".join(" ".join(bsd[i:i + 8]) + " indeed" for i in range(0, len(bsd), 8))
+    shorter = " ".join(w for i, w in enumerate(bsd) if i % 12 != 6)
+    inside = lambda notice: f"The parser came from a friend of the team. {notice} We thank everyone who wrote to us about it."
+    docs = table(spark, [(1, longer, "a"), (2, inside(longer), "a"), (3, shorter, "a"), (4, inside(shorter), "a")])
+    got = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
+    assert [got[i].license for i in (1, 2, 3, 4)] == ["BSD-2-Clause"] * 4
+    # Inside a line the notice is found whole, and scores no less than on a line of its own.
+    assert got[2].score >= got[1].score >= 0.8 and got[4].score >= got[3].score >= 0.8
+    assert got[2].notices[0].text.startswith("Redistribution and use") and got[2].notices[0].text.endswith("with the distribution")
+
+
 def test_licences_inside_longer_texts(spark):
     permission = next(t for name, t in license_scan.TEMPLATES if t.startswith("Permission is hereby granted, free")).split()
     block = "\n".join(["# Copyright 2020 Foo", "#", *("# " + " ".join(permission[i:i + 9]) for i in range(0, len(permission), 9)), "#",
