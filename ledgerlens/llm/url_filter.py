@@ -90,9 +90,13 @@ def mine_block_rules(labelled: DataFrame, min_support: float, min_confidence: fl
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str = "page_id", url_col: str = "url",
-                min_support: float = 0.002, min_confidence: float = 0.95, min_hosts: int = 3) -> DataFrame:
+                min_support: float = 0.002, min_confidence: float = 0.95, min_hosts: int = 3,
+                labels: DataFrame | None = None) -> DataFrame:
     """Give every URL a verdict, by the policy `rules` (host, path, verdict) first and mined rules otherwise.
 
+    Rules are mined from the URLs that the policy decides and from `labels`, a table of further URLs (in `url_col`) with a
+    verdict (allow or block), such as those that reviewers judged.  Labels without a URL or verdict teach nothing.
+
     Returns the id, host, path, rule (the policy rule that fits, or null), verdict
     (allow or block) and matched (the words of the mined rule that blocks, or null),
     one row for each row of `pages`.
@@ -105,8 +109,12 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
     judged = (pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
               .withColumn("policy", policy_rule(F.col("host"), F.col("path"), rules))
               .withColumn("words", url_words(F.col("host"), F.col("path"))))
-    labelled = judged.where(F.col("policy").isNotNull()).select(
-        "host", F.array_except("words", F.array(*map(F.lit, scope_words(rules))).cast("array<string>")).alias("words"), "policy.verdict")
+    minable = F.array_except(url_words(F.col("host"), F.col("path")), F.array(*map(F.lit, scope_words(rules))).cast("array<string>"))
+    labelled = judged.where(F.col("policy").isNotNull()).select("host", minable.alias("words"), "policy.verdict")
+    if labels is not None:
+        known = labels.where(F.col(url_col).isNotNull() & F.col("verdict").isin("allow", "block")).select(
+            host.alias("host"), path.alias("path"), "verdict")
+        labelled = labelled.unionByName(known.select("host", minable.alias("words"), "verdict"))
     matched = F.get(fitting_rules(F.col("words"), mine_block_rules(labelled, min_support, min_confidence, min_hosts)), F.lit(0))
     return (judged.withColumn("matched", F.when(F.col("policy").isNull(), matched))
             .select(F.col("id").alias(id_col), "host", "path", "policy.rule", F.coalesce(

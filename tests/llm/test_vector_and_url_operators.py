@@ -101,3 +101,18 @@ def test_mined_rules_do_not_stretch_the_policy(spark):
     pages = spark.createDataFrame(list(enumerate([*left_open, *urls])), "page_id long, url string")
     got = url_filter.filter_urls(pages, rules).orderBy("page_id").limit(len(left_open)).collect()
     assert dict(zip(left_open, (r.verdict for r in got))) == left_open
+
+
+def test_labelled_urls_teach_which_hosts_are_bad(spark):
+    # Made-up addresses: reviewers blocked gambling hosts, and nothing in the policy says so.
+    labels = [(f"https://win-casino.site{i}.test/page/{i}", "block") for i in range(16)]
+    labels += [(f"https://news.site{i}.test/page/{i}", "allow") for i in range(16)] + [(None, "block"), ("https://news.test/", None)]
+    pages = spark.createDataFrame([(1, "https://new-casino.other.test/play"), (2, "https://news.other.test/page/7"), (3, None),
+                                   (4, "https://casino.museum.org/")], "page_id long, url string")
+    rules = [("museum.org", "/", "allow")]
+    verdicts = lambda given: {r.page_id: (r.verdict, r.matched) for r in url_filter.filter_urls(pages, rules, labels=given).collect()}
+    nothing = ("allow", None)
+    assert verdicts(None) == {i: nothing for i in (1, 2, 3, 4)}
+    # The policy still decides first.  Its museum has a casino too: 16 of 17 blocked is too few for that word alone.
+    assert verdicts(spark.createDataFrame(labels, "url string, verdict string")) == {
+        1: ("block", ["casino", "test"]), 2: nothing, 3: nothing, 4: nothing}
