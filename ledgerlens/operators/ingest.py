@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions.numeric import fits
 from ..functions.timeparse import with_broker_times
+from ..session import materialize
 from ..sources.exports import accepted_files, landed_rows
 from .ordering import running_totals
 
@@ -161,16 +162,16 @@ def next_id() -> Column:
     return F.coalesce(F.max("id"), F.lit(0)) + 1
 
 
-def number_appended(plan: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The appended rows of a load plan with new ids continuing after the ledger's largest id.
+def number_appended(plan: DataFrame, rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Those of the landed `rows` that a load `plan` appends, with new ids continuing after the ledger's largest id.
 
-    The plan runs twice, first for the block sizes alone.  Only that small
-    block table is written, so a caller's choice of columns reaches the scan
-    and no copy of the rows is made.
+    The plan runs once: file and row number, the key of a landed row, are written for the rows it appends and
+    numbered from there.  The rows themselves are read once more, with no more columns than the caller needs.
     """
+    keys = materialize(plan.where("appended").select("landed_at", "source_file", "row_num"), "appended")
     start = ledger.agg(next_id().alias("_first_id"))
-    appended = plan.where("appended").crossJoin(F.broadcast(start))
-    return assign_ids(appended, F.col("_first_id")).drop("_first_id")
+    ids = assign_ids(keys.crossJoin(F.broadcast(start)), F.col("_first_id"))
+    return rows.join(ids.select("source_file", "row_num", "id"), ["source_file", "row_num"])
 
 
 def as_ledger_rows(numbered: DataFrame, loaded_at: Column | None = None) -> DataFrame:
@@ -198,7 +199,7 @@ def ledger_by_position(plan: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def load_exports(files: DataFrame, rows: DataFrame, ledger: DataFrame, loaded_at: Column | None = None) -> DataFrame:
     """Rows a load appends, typed and keyed as ledger rows (the stored rows are not included)."""
-    return as_ledger_rows(number_appended(plan_load(files, rows, ledger), ledger), loaded_at)
+    return as_ledger_rows(number_appended(plan_load(files, rows, ledger), rows, ledger), loaded_at)
 
 
 def ledger_after_load(files: DataFrame, rows: DataFrame, ledger: DataFrame,

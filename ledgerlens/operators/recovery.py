@@ -32,4 +32,5 @@ def recoverable(rows: DataFrame, numeric: bool) -> DataFrame:
 
 def recovered_exports(files: DataFrame, rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Recoverable landed rows that a second load after `ledger` appends, numbered from its largest id on."""
-    return number_appended(plan_load(files, recoverable(rows, numeric=True), ledger), ledger)
+    found = recoverable(rows, numeric=True)
+    return number_appended(plan_load(files, found, ledger), found, ledger)

@@ -92,14 +92,9 @@ def enrichment_columns() -> dict[str, Column]:
     }
 
 
-def enriched_trades(silver: DataFrame, with_silver: bool = False) -> DataFrame:
-    """Report columns per trade, keyed by id, or appended to all silver columns in report types.
-
-    The recomputed classes read the exact silver values, so retyping to
-    doubles happens after them and cannot change a class.
-    """
-    out = silver.withColumns(enrichment_columns())
-    return report_types(out) if with_silver else out.select("id", *ENRICHED_COLUMNS)
+def enriched_trades(silver: DataFrame) -> DataFrame:
+    """The report's labels and cross-check classes of every trade, keyed by id."""
+    return silver.withColumns(enrichment_columns()).select("id", *ENRICHED_COLUMNS)
 
 
 def class_mismatches(silver: DataFrame) -> DataFrame:

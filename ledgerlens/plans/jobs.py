@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import audit, checks, exposure, findings, gold, ingest, kpi, replay, report, risk, selection, silver
 from ..session import materialize, scratch_dir
 from ..sources import exports
-from .report_model import store_report_model
+from .report_model import store_report_model, store_report_trades
 from .restatement import restate_results
 from .tables import Landing
 
@@ -189,12 +189,12 @@ def trades_with_calendar_job(spark: SparkSession, root: str) -> DataFrame:
 
 def trades_with_daily_job(spark: SparkSession, root: str) -> DataFrame:
     t = _landing(spark, root)
-    return report.trades_with_daily(t.silver(), t.daily())
+    return report.trades_with_daily(t.silver(), gold.daily_pnl(t.silver()))
 
 
 def trades_with_type_totals_job(spark: SparkSession, root: str) -> DataFrame:
     t = _landing(spark, root)
-    return report.trades_with_type_totals(t.silver(), gold.trade_type_pnl(t.trades()))
+    return report.trades_with_type_totals(t.silver(), gold.trade_type_pnl(t.silver()))
 
 
 def monthly_pnl_job(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +229,7 @@ def _measures(spark: SparkSession, root: str) -> DataFrame:
 
 def selected_trades_job(spark: SparkSession, root: str) -> DataFrame:
     t = _landing(spark, root)
-    return selection.selected_trades(t.selections, t.silver(), selection.account_spans(t.daily()))
+    return selection.selected_trades(t.selections, t.silver(), selection.account_spans(t.silver()))
 
 
 def global_risk_unit_job(spark: SparkSession, root: str) -> DataFrame:
@@ -329,7 +329,11 @@ def report_model_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.report_card(_measures(spark, root))
+    """Store the report's calendar and enriched trades, and build the KPI card of every saved selection from them."""
+    t = _landing(spark, root)
+    trades = store_report_trades(t.silver(), scratch_dir(spark, "report"))["trades"]
+    cells = materialize(selection.trade_cells(trades), "cells")
+    return kpi.report_card(selection.selection_measures(t.selections, cells))
 
 
 def format_kpis_job(spark: SparkSession, root: str) -> DataFrame:

@@ -128,7 +128,7 @@ def load_batch(store: LayerStore, files: DataFrame, rows: DataFrame, batch: str,
     """
     ledger = store.bronze(without_batch=batch)
     known = ledger.join(rows.select("order_id").distinct(), "order_id", "left_semi") if small else ledger
-    appended = ingest.number_appended(ingest.plan_load(files, rows, known), ledger)
+    appended = ingest.number_appended(ingest.plan_load(files, rows, known), rows, ledger)
     store.write_batch(ingest.as_ledger_rows(appended, loaded_at), batch)
     quarantined = ingest.with_row_check(exports.landed_rows(files, rows)).where(F.col("reason").isNotNull()).count()
     return {"appended_rows": store.batch_size(batch), "quarantined_export_rows": quarantined}

@@ -47,7 +47,7 @@ class Landing:
 
     def numbered(self) -> DataFrame:
         """Appended rows with their new ids, still carrying the sheet locators."""
-        return self._memo("numbered", lambda: ingest.number_appended(self.plan(), self.stored))
+        return self._memo("numbered", lambda: ingest.number_appended(self.plan(), self.rows, self.stored))
 
     def appended(self) -> DataFrame:
         return self._memo("appended", lambda: ingest.as_ledger_rows(self.numbered(), self.loaded_at))

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ledgerlens import session
-from ledgerlens.operators import selection
+from ledgerlens.operators import ingest, selection
 from ledgerlens.plans import jobs
 from ledgerlens.plans.tables import Landing
 
@@ -50,6 +50,17 @@ def _column_sets(df) -> list[set[str]]:
     return [set(leaves.apply(i).schema().fieldNames()) for i in range(leaves.size())]
 
 
+@pytest.mark.parametrize("name, rows_read", [("load_exports", 1), ("silver_trades", 1), ("trades_with_daily", 2), ("selected_trades", 2)])
+def test_loads_are_planned_once(spark, data_dir, monkeypatch, name, rows_read):
+    """The plan of a load, with its two scans of the export rows, is written before they are read for the result."""
+    planned = []
+    monkeypatch.setattr(ingest, "materialize", lambda df, part: planned.append(_column_sets(df)) or session.materialize(df, part))
+    final = _column_sets(getattr(jobs, f"{name}_job")(spark, os.path.join(data_dir, "sf0.001")))
+    # Landed rows are told from the stored ledger, which has times too, by a column that only they are read for.
+    assert [len([c for c in scans if "closing_volume" in c]) for scans in planned] == [2]
+    assert len([c for c in final if "row_num" in c and len(c) > 2]) == rows_read
+
+
 def test_measures_read_trades_once(spark, data_dir):
     t = Landing(spark, os.path.join(data_dir, "sf0.001"))
     cells = selection.trade_cells(t.trades())
