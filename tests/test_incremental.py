@@ -116,3 +116,25 @@ def test_new_store_can_be_read_at_once(spark, data_dir):
     stored = spark.read.parquet(os.path.join(data_dir, "sf0.001", "legacy_trades.parquet")).count()
     assert got == {("bronze", "trades"): (25, stored), ("silver", "trades"): (35, 0), ("gold", "daily_pnl"): (16, 0), ("gold", "equity_curve"): (7, 0),
                    ("gold", "trade_type_pnl"): (9, 0), ("gold", "performance_metrics"): (17, 0)}
+
+
+def test_run_stopped_before_publishing_repeats_no_row(spark, tmp_path, monkeypatch):
+    """A run that fails between load and publish is done again: rows without an order id are stored once as well."""
+    tables = {
+        "export_files": ([export_file("a", 1)], schemas.EXPORT_FILE_SCHEMA),
+        "export_rows": ([export_row("a", 2, "A"), export_row("a", 3, None), export_row("a", 4, None)], schemas.EXPORT_ROW_SCHEMA),
+        "legacy_trades": ([ledger_row(7, "12/03/2026 10:00:00", None, "5.00", "100.00")], schemas.LEDGER_SCHEMA)}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    store = new_store(spark)
+
+    def stop(*_):
+        raise OSError("lost")
+    with monkeypatch.context() as patch:
+        patch.setattr(pipeline, "refresh_layers", stop)
+        with pytest.raises(OSError, match="lost"):
+            pipeline.etl_run(spark, str(tmp_path), store)
+    assert store.published_runs() == [FIRST_RUN] and store.bronze().count() == 4
+    report = pipeline.etl_run(spark, str(tmp_path), store).first()
+    assert (report.bronze_rows, report.appended_rows, report.silver_rows) == (4, 3, 4)
+    assert sorted((r.id, r.order_id) for r in store.bronze().collect()) == [(7, "OID7"), (8, "A"), (9, None), (10, None)]
