@@ -1,11 +1,12 @@
 """Near-duplicate embeddings by an exact metric range join.
 
 Unit vectors at a cosine of t or more lie within a distance of sqrt(2 - 2t).  Pivots
-partition the vectors into cells by the nearest pivot.  By the triangle inequality a
-vector can have a partner in another cell only if it is at most twice that distance
-farther from the cell's pivot than from its own, and no farther from it than the
-cell's radius plus the distance; there it is replicated.  Cells then join on their
-own, large ones in pairs of blocks.  Equal vectors are joined once, with a count.
+partition the vectors into cells by the nearest pivot, and each cell is stored in
+blocks.  By the triangle inequality two blocks can hold such a pair only if their
+centres are no farther apart than both radii plus the distance; all these pairs of
+blocks are compared.  A block is read where it is needed and never copied, so shuffled
+and stored data grow with the vectors, not with their pairs.  Equal vectors are joined
+once, with a count.
 """
 
 from __future__ import annotations
@@ -21,9 +22,12 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .components import connected_components, merge_labels
 
-#: Vectors for each pivot, pivots at most, and vectors in a block.
-CELL_ROWS, MAX_PIVOTS, BLOCK_ROWS = 16_384, 1024, 8192
+#: Vectors for each pivot, pivots at most, and vectors in a block, which holds fewer if they are long.
+CELL_ROWS, MAX_PIVOTS, BLOCK_ROWS, BLOCK_BYTES = 16_384, 1024, 8192, 1 << 22
+#: Blocks are stored in up to so many files, whose pairs are the tasks of the join.
+MAX_FILES = 32
 _TILE = 2048
+_BLOCK = "number long, centre array<double>, radius double, keys array<string>, counts array<long>, units binary"
 
 
 def usable(vector: Column) -> Column:
@@ -59,11 +63,12 @@ def link_neighbours(vectors: DataFrame, threshold: float = 0.95, id_col: str = "
     rows = rows.withColumn("key", F.when(usable(F.col("v")), F.md5(F.to_json(F.struct("v")))))
     distinct = materialize(rows.where("key is not null").groupBy("key").agg(
         F.min("id").alias("id"), F.count("*").alias("n"), F.any_value("v").alias("v")).withColumn("dim", F.size("v")), "vectors")
-    joined = [_join_cells(distinct.where(F.col("dim") == r["dim"]), r["count"], threshold, cell_rows, block_rows)
+    joined = [_join_blocks(distinct.where(F.col("dim") == r["dim"]), r["count"], threshold, cell_rows,
+                           max(1, min(block_rows, BLOCK_BYTES // (8 * r["dim"]))))
               for r in distinct.groupBy("dim").count().collect()]
     found = distinct.select("key", F.lit(0).cast("long").alias("links"), F.col("key").alias("root"))
-    for cells in joined:
-        found = found.unionByName(cells)
+    for links in joined:
+        found = found.unionByName(links)
     found = materialize(found, "links")
     roots = connected_components(found.where("key <> root").select(F.col("key").alias("a"), F.col("root").alias("b")))
     groups = (distinct.select("key", "id", "n").join(found.groupBy("key").agg(F.sum("links").alias("links")), "key")
@@ -77,67 +82,74 @@ def link_neighbours(vectors: DataFrame, threshold: float = 0.95, id_col: str = "
         component.alias("component_id"), (F.col("id") == component).alias("kept"))
 
 
-def _join_cells(distinct: DataFrame, count: int, threshold: float, cell_rows: int, block_rows: int) -> DataFrame:
-    """Counts of linked vectors and a link towards the component's root, from every cell a vector is in."""
+def _join_blocks(distinct: DataFrame, count: int, threshold: float, cell_rows: int, block_rows: int) -> DataFrame:
+    """Counts of linked vectors and a link towards the component's root, from every pair of blocks a vector is in."""
     reach = float(np.sqrt(2 - 2 * threshold)) + 1e-6
     n_pivots = min(MAX_PIVOTS, -(-count // cell_rows))
     pivots = _units([r["v"] for r in distinct.orderBy("key").limit(n_pivots).select("v").collect()])
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            far = _distances(_units(batch["v"]), pivots)
-            yield pd.DataFrame({"home": far.argmin(1), "radius": far.min(1)})
+            yield batch.assign(cell=_distances(_units(batch["v"]), pivots).argmin(1))
 
-    cells = distinct.select("v").mapInPandas(assign, "home int, radius double").groupBy("home").agg(F.max("radius").alias("radius"))
-    radius = np.full(n_pivots, -np.inf)
-    for r in cells.collect():
-        radius[r["home"]] = r["radius"]
-
-    def replicate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kind = distinct.schema["v"].dataType.simpleString()
+    members = distinct.select("key", "n", "v").mapInPandas(assign, f"key string, n long, v {kind}, cell long")
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    number = F.shiftleft("cell", 32) + F.pmod(F.xxhash64("key"), F.col("blocks"))
+
+    def pack(group: pd.DataFrame) -> pd.DataFrame:
+        units = _units(group["v"])
+        centre = units.mean(0)
+        return pd.DataFrame({"number": group["number"].iloc[:1], "centre": [centre], "radius": np.linalg.norm(units - centre, axis=1).max(),
+                             "keys": [group["key"].to_numpy()], "counts": [group["n"].to_numpy()], "units": units.tobytes()})
+
+    packed = members.join(F.broadcast(sizes), "cell").select(number.alias("number"), "key", "n", "v").groupBy("number").applyInPandas(pack, _BLOCK)
+    files = max(1, min(MAX_FILES, count // block_rows))
+    blocks = materialize(packed.repartition(files, "number"), "blocks")
+    one, other = (blocks.select([F.col(c).alias(f"{side}_{c}") for c in blocks.columns]) for side in "xy")
+    x, y = F.col("x_number"), F.col("y_number")
+    # Of a pair's two orders one is taken, by turns, which spreads the pairs evenly over the tasks.
+    once = (x == y) | ((x < y) == (F.pmod(F.xxhash64(F.least(x, y), F.greatest(x, y)), F.lit(2)) == 0))
+    apart = F.sqrt(F.aggregate(F.zip_with("x_centre", "y_centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b))
+    pairs = one.crossJoin(other).where(once & (apart <= F.col("x_radius") + F.col("y_radius") + reach))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            far = _distances(_units(batch["v"]), pivots)
-            home, own = far.argmin(1), far.min(1)[:, None]
-            # A pair from two cells meets in the one with the higher number.
-            there = (far - own <= 2 * reach) & (far <= radius + reach) & (np.arange(n_pivots) > home[:, None])
-            there[np.arange(len(batch)), home] = True
-            row, cell = np.nonzero(there)
-            yield batch.iloc[row].assign(cell=cell, home=home[row] == cell)
+            for i in range(batch.num_rows):
+                pair = {name: column[i] for name, column in zip(batch.schema.names, batch.columns)}
+                sides = "x" if pair["x_number"] == pair["y_number"] else "xy"
+                keys, n = (np.concatenate([pair[f"{side}_{name}"].values.to_numpy(zero_copy_only=False) for side in sides]) for name in ("keys", "counts"))
+                units = [np.frombuffer(pair[f"{side}_units"].as_buffer(), np.float64).reshape(len(pair[f"{side}_keys"]), -1) for side in sides]
+                links, labels = _linked(units, n, threshold)
+                hit = links > 0
+                if hit.any():
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[hit], pa.string()), pa.array(links[hit]), pa.array(keys[labels[hit]], pa.string())],
+                                                     ["key", "links", "root"])
 
-    kind = distinct.schema["v"].dataType.simpleString()
-    members = distinct.select("key", "n", "v").mapInPandas(replicate, f"key string, n long, v {kind}, cell int, home boolean")
-    members = materialize(members, "cells")
-    blocks = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    met = (members.join(F.broadcast(blocks), "cell").withColumn("block", own)
-           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .select("cell", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "home", "key", "n", "v"))
-
-    def join(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("key", ignore_index=True)
-        return _linked(group, threshold, group["x"].iloc[0] == group["y"].iloc[0])
-
-    return met.groupBy("cell", "x", "y").applyInPandas(join, "key string, links long, root string")
-
-
-def _linked(group: pd.DataFrame, threshold: float, within: bool) -> pd.DataFrame:
-    """Join the vectors of one block, or those of two blocks with each other; visitors don't meet visitors."""
-    units, home, block, n = _units(group["v"]), group["home"].to_numpy(), group["block"].to_numpy(), group["n"].to_numpy()
-    coarse = units.astype(np.float32)
-    links, labels = np.zeros(len(group), np.int64), np.arange(len(group))
-    left = np.arange(len(group)) if within else np.flatnonzero(block == block.min())
-    right = left if within else np.flatnonzero(block != block.min())
+    needed = [f"{side}_{name}" for side in "xy" for name in ("number", "keys", "counts", "units")]
+    return pairs.select(needed).mapInArrow(join, "key string, links long, root string")
+
+
+def _linked(blocks: list[np.ndarray], n: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Join the unit vectors of one block, or those of two blocks with each other: their links and group labels.
+
+    Vectors are numbered through both blocks, and vector i stands for `n[i]` equal ones.
+    """
+    left, right, within = blocks[0], blocks[-1], len(blocks) == 1
+    coarse_left, coarse_right = left.astype(np.float32), right.astype(np.float32)
+    shift = 0 if within else len(left)
+    links, labels = np.zeros(len(n), np.int64), np.arange(len(n))
     for i in range(0, len(left), _TILE):
         for j in range(i if within else 0, len(right), _TILE):
-            a, b = np.nonzero(coarse[left[i:i + _TILE]] @ coarse[right[j:j + _TILE]].T >= threshold - 1e-5)
-            a, b = left[a + i], right[b + j]
-            keep = (home[a] | home[b]) & ((a < b) if within else True)
-            a, b = a[keep], b[keep]
+            a, b = np.nonzero(coarse_left[i:i + _TILE] @ coarse_right[j:j + _TILE].T >= threshold - 1e-5)
+            a, b = a + i, b + j
+            if within:
+                a, b = a[a < b], b[a < b]
             for at in range(0, len(a), 1 << 18):
                 x, y = a[at:at + (1 << 18)], b[at:at + (1 << 18)]
-                near = np.einsum("ij,ij->i", units[x], units[y]) >= threshold
-                x, y = x[near], y[near]
+                near = np.einsum("ij,ij->i", left[x], right[y]) >= threshold
+                x, y = x[near], y[near] + shift
                 np.add.at(links, x, n[y])
                 np.add.at(links, y, n[x])
                 labels = merge_labels(labels, x, y)
-    hit = links > 0
-    return pd.DataFrame({"key": group["key"][hit], "links": links[hit], "root": group["key"].to_numpy()[labels[hit]]})
+    return links, labels

@@ -1,11 +1,14 @@
 """Vector and URL operators against brute force on small rows made up for the tests."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import metric_join, url_filter, vector_search
 from ledgerlens.llm.components import connected_components
+from ledgerlens.session import checkpoint_dir
 
 VECTORS = "vec_id long, embedding array<float>, links string, v string"
 ODD = [(9001, None), (9002, []), (9003, [0.0] * 8), (9004, [None] + [1.0] * 7), (9005, [float("nan")] * 8), (9006, [1.0, 2.0])]
@@ -35,6 +38,15 @@ def test_links_equal_brute_force(spark):
     assert metric_join.link_neighbours(df.limit(0)).count() == 0
 
 
+def test_linking_stores_each_vector_a_bounded_number_of_times(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(6).normal(size=(2000, 32)))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    stored = lambda: sum(f.stat().st_size for f in Path(checkpoint_dir(spark).removeprefix("file:")).rglob("*.parquet"))
+    before = stored()
+    assert metric_join.link_neighbours(df, cell_rows=50, block_rows=16).count() == 2000
+    assert stored() - before < 6 * 2000 * 32 * 8
+
+
 def test_search_is_exact_at_factor_one(spark):
     data, df = vectors(spark)
     found = vector_search.nearest_neighbours(df, F.col("vec_id") % 20 == 0, factor=1.0, shard_rows=70, query_rows=5).toPandas()
