@@ -71,3 +71,11 @@ def test_measures_read_trades_once(spark, data_dir):
 def test_rejected_files_count_rows_by_one_column(spark, data_dir):
     scans = _column_sets(jobs.reject_bad_files_job(spark, os.path.join(data_dir, "sf0.001")))
     assert {"source_file"} in scans and not any("order_id" in c for c in scans)
+
+
+def test_selections_shuffle_no_row_for_each_day(spark):
+    days = spark.sql("""select 1L selection_id, d trade_date, trunc(d, 'month') _month, 'Win' trade_outcome, 1L n, 1.0 pnl_sum, 1L pnl_n,
+        1.0 pos_sum, 0.0 neg_sum, d first from (select explode(sequence(date'2026-01-01', date'2026-03-31')) d)""")
+    summed = selection.sum_matched(days.union(days))
+    assert [(r.trades, r.days) for r in summed.collect()] == [(180, 90)]
+    assert not [line for line in _plan(summed).splitlines() if "hashpartitioning" in line and "trade_date" in line]
