@@ -22,15 +22,20 @@ from .. import schemas
 from ..plans import pipeline
 from ..sources.layers import LayerStore
 
-FILES_PER_BATCH = 64
+#: A batch takes files up to this size in all.  Its cost is mostly fixed, so many small files belong in one batch.
+BYTES_PER_BATCH = 128 << 20
 #: By default a file stream skips files that are a week older than the newest; copies keep old times.
 ANY_AGE = "36500d"
 
 
-def landed_stream(spark: SparkSession, landing_path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Landed export rows as a stream, oldest files first, with the declared schema."""
+def landed_stream(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed export rows as a stream, oldest files first, with the declared schema.
+
+    Batches are limited by `BYTES_PER_BATCH`, or by a number of files if `files_per_batch` is given.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
     return (spark.readStream.schema(schemas.EXPORT_ROW_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", ANY_AGE).parquet(landing_path))
+            .option(*limit).option("maxFileAge", ANY_AGE).parquet(landing_path))
 
 
 def batch_name(batch_id: int) -> str:
@@ -38,7 +43,7 @@ def batch_name(batch_id: int) -> str:
 
 
 def ingest_stream(spark: SparkSession, landing_path: str, register: Callable[[], DataFrame], store: LayerStore, checkpoint: str,
-                  refresh: bool = False, files_per_batch: int = FILES_PER_BATCH,
+                  refresh: bool = False, files_per_batch: int | None = None,
                   loaded_at: Column | None = None, available_now: bool = True):
     """Run the ingestion stream; with `refresh` every batch also rebuilds and publishes the accounts that it touched.
 

@@ -48,3 +48,15 @@ def test_old_and_late_registered_files_load_once(spark):
         run()
     registered.append(export_file("unregistered.xlsx", 4))
     assert run() == [("A", 1), ("B", 2), ("C", 3), ("D", 4)]
+
+
+def test_many_small_files_share_a_batch(spark):
+    base = Path(tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+    store = LayerStore(spark, str(base / "store"))
+    store.init_layers()
+    rows = spark.createDataFrame([export_row("many.xlsx", i, f"O{i}") for i in range(70)], schemas.EXPORT_ROW_SCHEMA)
+    rows.repartition(70, "row_num").write.option("maxRecordsPerFile", 1).parquet(str(base / "landing"))
+    ingest_stream(spark, str(base / "landing"), lambda: spark.createDataFrame([export_file("many.xlsx", 1)], schemas.EXPORT_FILE_SCHEMA),
+                  store, str(base / "checkpoint"))
+    assert store.bronze().count() == 70
+    assert [batch for batch in store.batches() if batch.startswith("stream-")] == ["stream-0000000000"]
