@@ -7,15 +7,17 @@ the account's daily rows within the date bounds only.
 Plan: the date bounds make this a range join of selections against trades.
 Rather than joining every selection to every trade of its account (a hot
 account with many selections would put all those pairs in one task), each
-selection is expanded to the calendar months it spans and to the trade
-types and outcomes it keeps, both closed sets.  Trades are first collapsed
-into *cells*, one per (account, day, type, outcome, direction, symbol),
-carrying sums, counts and the earliest-opened balance.  The join is then an
-equi-join on (account, month, type, outcome): a hot account spreads over
-its months x 9 class keys, and only cells of months a selection overlaps
-meet it.  The remaining exact checks (day bounds, direction, symbol) are
+selection is expanded to the calendar months it spans, and where trades or
+days are kept apart also to the trade types and outcomes it keeps, both
+closed sets.  Trades are first collapsed into *cells*, one per (account,
+day, type, outcome, direction, symbol), carrying sums, counts and the
+earliest-opened balance.  The join is then an equi-join on account and
+month (and class): a hot account spreads over its keys, and only cells of
+months a selection overlaps meet it.  The remaining exact checks are
 filters on the joined rows, and a final aggregation per selection gives
-every measure in one pass.  Measures that need the account-wide 1R join a
+every measure in one pass.  For the measures, months that lie wholly within
+a selection's bounds meet cells summed by month, so that days are joined
+only at the two ends of a selection.  Measures that need the account-wide 1R join a
 one-row-per-account table.  The daily curve, the 1R and the selected trades
 all come from the cells, so trades are read once.
 """
@@ -23,6 +25,7 @@ all come from the cells, so trades are read once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +37,8 @@ from .gold import KEYS, exact_mean, with_curve
 DEFAULT_TITLE_PREFIX = "Trading Performance: "
 TITLE_DATE_FORMAT = "dd MMM yyyy"
 TITLE_SEPARATOR = " — "
+#: Balances in ten-thousandths lie between -BALANCE_RANGE and BALANCE_RANGE.
+BALANCE_RANGE = 10 ** schemas.BALANCE.precision
 
 
 def _keeps(values: str) -> Column:
@@ -77,10 +82,23 @@ def selection_keys(selections: DataFrame, spans: DataFrame, by_class: bool = Tru
     return s.drop("_months")
 
 
+def _opening_key() -> Column:
+    """A trade's opening time and balance as one whole number, ordered by time, then by balance with nulls last.
+
+    Spark keeps aggregates that are plain numbers in a hash table.  For a struct it would sort every aggregated row.
+    """
+    balance = F.coalesce(units("balance"), F.lit(Decimal(2 * BALANCE_RANGE))) + Decimal(BALANCE_RANGE)
+    return F.unix_micros("opening_time").cast("decimal(18,0)") * Decimal(10 * BALANCE_RANGE) + balance
+
+
+def _opening_balance(key: str) -> Column:
+    """The balance in an `_opening_key`."""
+    balance = F.pmod(F.col(key), F.lit(Decimal(10 * BALANCE_RANGE))) - Decimal(BALANCE_RANGE)
+    return F.when(balance <= Decimal(BALANCE_RANGE), balance.cast("decimal(18,0)") * Decimal("0.0001"))
+
+
 def trade_cells(silver: DataFrame, *also: str) -> DataFrame:
     """Trades collapsed per (account, day, type, outcome, direction, symbol) and the columns `also`, with mergeable aggregates."""
-    first = F.struct(F.col("opening_time").alias("t"), F.col("balance").isNull().alias("nb"),
-                     F.col("balance").alias("balance"))
     return silver.groupBy("account_id", "trade_date", "trade_type", "trade_outcome", "direction", "symbol", *also).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("net_pnl").alias("pnl_sum"),
@@ -89,7 +107,7 @@ def trade_cells(silver: DataFrame, *also: str) -> DataFrame:
         F.sum(F.when(F.col("net_pnl") < 0, F.col("net_pnl"))).alias("neg_sum"),
         F.count(F.when(F.col("net_pnl") < 0, F.col("net_pnl"))).alias("neg_n"),
         F.max("balance").alias("top_balance"),
-        F.min(first).alias("first"),
+        F.min(_opening_key()).alias("first"),
     ).withColumn("_month", F.trunc("trade_date", "month"))
 
 
@@ -118,6 +136,12 @@ def match_cells(keys: DataFrame, facts: DataFrame) -> DataFrame:
     return joined.where(_in_selection())
 
 
+def month_cells(cells: DataFrame, *also: str) -> DataFrame:
+    """Cells summed by month, with their first and last day and all days as bits of one number."""
+    return cells.groupBy("account_id", "_month", "trade_type", "trade_outcome", "direction", "symbol", *also).agg(
+        *[F.sum(c).alias(c) for c in ("n", "pnl_sum", "pnl_n", "pos_sum", "neg_sum")], F.min("first").alias("first"), *_day_span())
+
+
 def selected_trades(selections: DataFrame, silver: DataFrame, spans: DataFrame) -> DataFrame:
     """(selection_id, id) for every trade a selection leaves visible."""
     keys = selection_keys(selections, spans).select(
@@ -164,7 +188,12 @@ def risk_unit_report(units: DataFrame) -> DataFrame:
         F.round(F.abs(exact_mean(F.col("_neg_sum"), F.col("_neg_n"))), 4).cast(schemas.MONEY).alias("one_r_sign"))
 
 
-def cell_aggregates(prefix: str = "") -> list[Column]:
+def _day_span(first: str = "trade_date", last: str = "trade_date", days: str = "shiftleft(1, dayofmonth(trade_date) - 1)") -> list[Column]:
+    return [F.min(first).alias("first_day"), F.max(last).alias("last_day"), F.bit_or(F.expr(days)).alias("days")]
+
+
+def cell_aggregates(*span: str) -> list[Column]:
+    """The sums of cells within a month; `span` names the columns that hold the days of `month_cells`."""
     win, loss = F.col("trade_outcome") == "Win", F.col("trade_outcome") == "Loss"
     return [
         F.sum("n").alias("trades"),
@@ -179,25 +208,48 @@ def cell_aggregates(prefix: str = "") -> list[Column]:
         F.sum(F.when(loss, F.col("pnl_sum"))).alias("loss_sum"),
         F.sum(F.when(loss, F.col("pnl_n"))).alias("loss_n"),
         F.min("first").alias("first"),
-        F.min("trade_date").alias("first_day"),
-        F.max("trade_date").alias("last_day"),
-        F.bit_or(F.expr("shiftleft(1, dayofmonth(trade_date) - 1)")).alias("days"),
+        *_day_span(*span),
     ]
 
 
-def sum_matched(matched: DataFrame) -> DataFrame:
+def sum_matched(matched: DataFrame, whole: DataFrame | None = None) -> DataFrame:
     """The `cell_aggregates` of each selection, `days` being the number of different days.
 
+    `matched` are cells of days, and `whole` those of further months.
+
     Cells are summed for each month first, where one number holds the days as bits.  So no row for each selection and
     day is shuffled, however many days a selection spans.
     """
     earliest, latest = ("first", "first_day"), ("last_day",)
     months = matched.groupBy("selection_id", "_month").agg(*cell_aggregates())
+    if whole is not None:
+        months = months.unionByName(whole.groupBy("selection_id", "_month").agg(*cell_aggregates("first_day", "last_day", "days")))
     merged = [(F.min if name in earliest else F.max if name in latest else F.sum)(F.bit_count(name) if name == "days" else name).alias(name)
               for name in months.columns if name not in ("selection_id", "_month")]
     return months.groupBy("selection_id").agg(*merged)
 
 
+def sum_selected(selections: DataFrame, cells: DataFrame, spans: DataFrame, as_saved: bool = False) -> DataFrame:
+    """`sum_matched` of the cells that each selection keeps.
+
+    With `as_saved`, only cells `known_at` the selection's `as_of` count.
+    """
+    known = ("known_at",) if as_saved else ()
+    # Both joins read the same columns in the same layout, so cells are shuffled once.
+    given = " and ".join(f"{c} is not null" for c in ("account_id", "_month", "trade_date", *known))
+    cells = cells.where(given).repartition("account_id", "_month")
+    within = (((F.col("_lo") == F.col("_first_day")) | (F.col("_lo") <= F.col("_month")))
+              & ((F.col("_hi") == F.col("_last_day")) | (F.col("_hi") >= F.last_day("_month"))))
+    months = selection_keys(selections, spans, by_class=False).select(
+        "selection_id", "account_id", "_month", "_lo", "_hi", "trade_types", "outcomes", "directions", "symbols", within.alias("_within"),
+        *(["as_of"] if as_saved else []))
+    keeps = (_member("trade_types", "trade_type") & _member("outcomes", "trade_outcome") & _member("directions", "direction")
+             & _member("symbols", "symbol") & (F.expr("known_at <= as_of") if as_saved else F.lit(True)))
+    meet = lambda part, facts: part.join(facts, ["account_id", "_month"]).where(keeps)
+    ends = meet(months.where("not _within"), cells).where(F.col("trade_date").between(F.col("_lo"), F.col("_hi")))
+    return sum_matched(ends, meet(months.where("_within"), month_cells(cells, *known)))
+
+
 def day_aggregates() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("sel_days"),
@@ -213,9 +265,7 @@ def selection_inputs(selections: DataFrame, cells: DataFrame) -> DataFrame:
     """Everything the measures need, one row per selection (selections without matches included)."""
     curve = curve_of_cells(cells)
     spans = account_spans(curve)
-    keys = selection_keys(selections, spans).select(
-        "selection_id", "account_id", "_month", "trade_type", "trade_outcome", "_lo", "_hi", "directions", "symbols")
-    per_sel = sum_matched(match_cells(keys, cells))
+    per_sel = sum_selected(selections, cells, spans)
     per_day = selected_days(selections, curve, spans).groupBy("selection_id").agg(*day_aggregates())
     units = risk_unit_of_cells(cells)
     base = selections.select("selection_id", "account_id")
@@ -238,7 +288,7 @@ def measure_columns() -> dict[str, Column]:
                              F.abs(F.col("neg_sum")).cast(schemas.MONEY))
     avg_r = _mean_in_r("pnl_sum", "pnl_n")
     sharpe = F.when(F.col("day_n") >= 2, safe_div(F.col("day_mean"), F.col("day_sd")) * F.sqrt(F.lit(252.0)))
-    start = F.col("first.balance")
+    start = _opening_balance("first")
     days = F.coalesce(F.col("days"), F.lit(0))
     # net / start * 252 / days / (|worst dd %| / 100), as one exact quotient.
     # Without trades the return is 0, whatever the start balance.

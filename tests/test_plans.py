@@ -79,3 +79,29 @@ def test_selections_shuffle_no_row_for_each_day(spark):
     summed = selection.sum_matched(days.union(days))
     assert [(r.trades, r.days) for r in summed.collect()] == [(180, 90)]
     assert not [line for line in _plan(summed).splitlines() if "hashpartitioning" in line and "trade_date" in line]
+
+
+@pytest.mark.parametrize("name", ["measure_calmar"])
+def test_measures_sort_no_cells_and_shuffle_them_once(spark, data_dir, name):
+    """Aggregating a struct would sort every pair of a selection and a cell."""
+    df = getattr(jobs, f"{name}_job")(spark, os.path.join(data_dir, "sf0.001"))
+    assert "SortAggregate" not in _plan(df)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert len([line for line in final.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]) == 1
+
+
+def test_whole_months_and_cut_months_sum_alike(spark):
+    """Made-up trades of two months; one selection cuts both months, the other covers them."""
+    trades = spark.sql("""select 1L account_id, d trade_date, 'Scalp' trade_type, 'Win' trade_outcome, 'Buy' direction, 'X' symbol, timestamp(d) opening_time,
+        cast(2 as decimal(12,4)) net_pnl, cast(if(day(d) = 1, null, day(d)) as decimal(14,4)) balance
+        from (select explode(sequence(date'2026-01-01', date'2026-02-28')) d)""")
+    saved = spark.sql("""select *, cast(null as array<string>) trade_types, cast(null as array<string>) directions, cast(null as array<string>) outcomes,
+        cast(null as array<string>) symbols from values (1L, 1L, date'2026-01-02', date'2026-02-27'), (2L, 1L, null, date'2026-02-28')
+        as s(selection_id, account_id, date_from, date_to)""")
+    cells = selection.trade_cells(trades)
+    got = selection.sum_selected(saved, cells, selection.account_spans(cells)).orderBy("selection_id").collect()
+    assert [(r.trades, r.days, r.pnl_sum, str(r.first_day), str(r.last_day)) for r in got] == [
+        (57, 57, 114, "2026-01-02", "2026-02-27"), (59, 59, 118, "2026-01-01", "2026-02-28")]
+    starts = selection.selection_measures(saved, cells).orderBy("selection_id").collect()
+    assert [r.start_balance for r in starts] == [2, None]
