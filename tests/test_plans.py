@@ -81,7 +81,7 @@ def test_selections_shuffle_no_row_for_each_day(spark):
     assert not [line for line in _plan(summed).splitlines() if "hashpartitioning" in line and "trade_date" in line]
 
 
-@pytest.mark.parametrize("name", ["measure_calmar"])
+@pytest.mark.parametrize("name", ["measure_calmar", "replay_reports"])
 def test_measures_sort_no_cells_and_shuffle_them_once(spark, data_dir, name):
     """Aggregating a struct would sort every pair of a selection and a cell."""
     df = getattr(jobs, f"{name}_job")(spark, os.path.join(data_dir, "sf0.001"))
