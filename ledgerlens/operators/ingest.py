@@ -162,13 +162,23 @@ def next_id() -> Column:
     return F.coalesce(F.max("id"), F.lit(0)) + 1
 
 
+def stored_plan(plan: DataFrame) -> DataFrame:
+    """The keys of the landed rows that a load `plan` appends, and of those it quarantines, which have a `reason`; written once."""
+    return materialize(plan.where("appended or reason is not null").select("landed_at", "source_file", "row_num", "reason"), "planned")
+
+
 def number_appended(plan: DataFrame, rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Those of the landed `rows` that a load `plan` appends, with new ids continuing after the ledger's largest id.
 
     The plan runs once: file and row number, the key of a landed row, are written for the rows it appends and
     numbered from there.  The rows themselves are read once more, with no more columns than the caller needs.
     """
-    keys = materialize(plan.where("appended").select("landed_at", "source_file", "row_num"), "appended")
+    return number_stored(stored_plan(plan), rows, ledger)
+
+
+def number_stored(planned: DataFrame, rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """`number_appended` for a `stored_plan`."""
+    keys = planned.where("reason is null").drop("reason")
     start = ledger.agg(next_id().alias("_first_id"))
     ids = assign_ids(keys.crossJoin(F.broadcast(start)), F.col("_first_id"))
     return rows.join(ids.select("source_file", "row_num", "id"), ["source_file", "row_num"])

@@ -121,16 +121,16 @@ def load_batch(store: LayerStore, files: DataFrame, rows: DataFrame, batch: str,
                loaded_at: Column | None = None, small: bool = False) -> dict[str, int]:
     """Load landed rows against the stored ledger as one batch; returns one-row report figures.
 
-    The appended rows are written as the batch partition and counted there,
-    so the load is not planned again for its report.  The plan reads the ledger without this batch's partition, so a
+    The appended rows are written as the batch partition and counted there, and quarantined rows in the stored plan,
+    so the load is neither planned nor checked again for its report.  The plan reads the ledger without this batch's partition, so a
     replayed batch computes the same rows and ids and replaces its partition.
     Nothing is written when no row is appended.  Of the ledger, a `small` load groups only the orders that it brings.
     """
     ledger = store.bronze(without_batch=batch)
     known = ledger.join(rows.select("order_id").distinct(), "order_id", "left_semi") if small else ledger
-    appended = ingest.number_appended(ingest.plan_load(files, rows, known), rows, ledger)
-    store.write_batch(ingest.as_ledger_rows(appended, loaded_at), batch)
-    quarantined = ingest.with_row_check(exports.landed_rows(files, rows)).where(F.col("reason").isNotNull()).count()
+    planned = ingest.stored_plan(ingest.plan_load(files, rows, known))
+    store.write_batch(ingest.as_ledger_rows(ingest.number_stored(planned, rows, ledger), loaded_at), batch)
+    quarantined = planned.where("reason is not null").count()
     return {"appended_rows": store.batch_size(batch), "quarantined_export_rows": quarantined}
 
 
