@@ -17,13 +17,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas
 from ..plans import pipeline
 from ..sources.layers import LayerStore
 
-#: A batch takes files up to this size in all.  Its cost is mostly fixed, so many small files belong in one batch.
-BYTES_PER_BATCH = 128 << 20
 #: By default a file stream skips files that are a week older than the newest; copies keep old times.
 ANY_AGE = "36500d"
 
@@ -31,11 +30,12 @@ ANY_AGE = "36500d"
 def landed_stream(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed export rows as a stream, oldest files first, with the declared schema.
 
-    Batches are limited by `BYTES_PER_BATCH`, or by a number of files if `files_per_batch` is given.
+    Every batch is compared with the whole ledger, so a batch takes all files that have landed: a backlog cut into
+    batches would read the ledger once for each.  `files_per_batch` limits a batch all the same.
     """
-    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return (spark.readStream.schema(schemas.EXPORT_ROW_SCHEMA)
-            .option(*limit).option("maxFileAge", ANY_AGE).parquet(landing_path))
+            .options(maxFileAge=ANY_AGE, **limit).parquet(landing_path))
 
 
 def batch_name(batch_id: int) -> str:
@@ -53,9 +53,9 @@ def ingest_stream(spark: SparkSession, landing_path: str, register: Callable[[],
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = register()
-        unknown = batch.select("source_file").distinct().join(files, "source_file", "left_anti").first()
-        if unknown:
-            raise LookupError(f"rows of {unknown['source_file']} landed before the file was registered")
+        unknown = batch.select("source_file").distinct().join(files, "source_file", "left_anti").agg(F.min("source_file").alias("name")).first()
+        if unknown["name"] is not None:
+            raise LookupError(f"rows of {unknown['name']} landed before the file was registered")
         pipeline.load_batch(store, files, batch, batch_name(batch_id), loaded_at, small=True)
         if refresh:
             pipeline.refresh_accounts(store, store.loaded_rows(batch_name(batch_id)))

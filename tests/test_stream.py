@@ -6,6 +6,7 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.sources.layers import LayerStore
@@ -60,3 +61,17 @@ def test_many_small_files_share_a_batch(spark):
                   store, str(base / "checkpoint"))
     assert store.bronze().count() == 70
     assert [batch for batch in store.batches() if batch.startswith("stream-")] == ["stream-0000000000"]
+
+
+def test_a_large_backlog_is_loaded_in_one_batch(spark):
+    base = Path(tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+    store = LayerStore(spark, str(base / "store"))
+    store.init_layers()
+    rows = spark.createDataFrame([export_row("long.xlsx", i, f"O{i}") for i in range(80)], schemas.EXPORT_ROW_SCHEMA)
+    digests = F.transform(F.sequence(F.lit(1), F.lit(1 << 15)), lambda i: F.sha2(F.concat("order_id", i.cast("string")), 256))
+    rows.repartition(8).withColumn("comment", F.concat_ws("", digests)).write.parquet(str(base / "landing"))
+    assert sum(part.stat().st_size for part in (base / "landing").glob("*.parquet")) > 128 << 20
+    ingest_stream(spark, str(base / "landing"), lambda: spark.createDataFrame([export_file("long.xlsx", 1)], schemas.EXPORT_FILE_SCHEMA),
+                  store, str(base / "checkpoint"))
+    assert store.bronze().count() == 80
+    assert [batch for batch in store.batches() if batch.startswith("stream-")] == ["stream-0000000000"]
