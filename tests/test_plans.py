@@ -50,9 +50,12 @@ def _column_sets(df) -> list[set[str]]:
     return [set(leaves.apply(i).schema().fieldNames()) for i in range(leaves.size())]
 
 
-@pytest.mark.parametrize("name, rows_read", [("load_exports", 1), ("silver_trades", 1), ("trades_with_daily", 2), ("selected_trades", 2)])
+@pytest.mark.parametrize("name, rows_read", [("load_exports", 1), ("silver_trades", 1), ("trades_with_daily", 2), ("selected_trades", 0)])
 def test_loads_are_planned_once(spark, data_dir, monkeypatch, name, rows_read):
-    """The plan of a load, with its two scans of the export rows, is written before they are read for the result."""
+    """The plan of a load, with its two scans of the export rows, is written before they are read for the result.
+
+    Selectable trades are written too, so their result reads no export rows.
+    """
     planned = []
     monkeypatch.setattr(ingest, "materialize", lambda df, part: planned.append(_column_sets(df)) or session.materialize(df, part))
     final = _column_sets(getattr(jobs, f"{name}_job")(spark, os.path.join(data_dir, "sf0.001")))
