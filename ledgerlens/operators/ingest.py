@@ -173,12 +173,15 @@ def number_appended(plan: DataFrame, rows: DataFrame, ledger: DataFrame) -> Data
     The plan runs once: file and row number, the key of a landed row, are written for the rows it appends and
     numbered from there.  The rows themselves are read once more, with no more columns than the caller needs.
     """
-    return number_stored(stored_plan(plan), rows, ledger)
+    return _number_keys(materialize(plan.where("appended").select("landed_at", "source_file", "row_num"), "planned"), rows, ledger)
 
 
 def number_stored(planned: DataFrame, rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """`number_appended` for a `stored_plan`."""
-    keys = planned.where("reason is null").drop("reason")
+    return _number_keys(planned.where("reason is null").drop("reason"), rows, ledger)
+
+
+def _number_keys(keys: DataFrame, rows: DataFrame, ledger: DataFrame) -> DataFrame:
     start = ledger.agg(next_id().alias("_first_id"))
     ids = assign_ids(keys.crossJoin(F.broadcast(start)), F.col("_first_id"))
     return rows.join(ids.select("source_file", "row_num", "id"), ["source_file", "row_num"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .ingest import PARSED_TIMES, number_appended, plan_load, with_row_check
 
 YEAR_FIRST = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9:]+(?:\.[0-9]+)?)$"
@@ -31,6 +32,10 @@ def recoverable(rows: DataFrame, numeric: bool) -> DataFrame:
 
 
 def recovered_exports(files: DataFrame, rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Recoverable landed rows that a second load after `ledger` appends, numbered from its largest id on."""
-    found = recoverable(rows, numeric=True)
-    return number_appended(plan_load(files, found, ledger), found, ledger)
+    """Recoverable landed rows that a second load after `ledger` appends, numbered from its largest id on.
+
+    They are few and read several times, so they are written once.  Of the ledger, only their orders are grouped.
+    """
+    found = materialize(recoverable(rows, numeric=True), "recoverable")
+    known = ledger.join(found.select("order_id").distinct(), "order_id", "left_semi")
+    return number_appended(plan_load(files, found, known), found, ledger)
